@@ -73,7 +73,7 @@ def assert_same(spark_df, con, sql: str, key: list[str] | None = None, rel=1e-9,
     assert len(s_rows) == len(d_rows), f"row counts differ: spark {len(s_rows)} duckdb {len(d_rows)}"
     if key:
         idx = [s_cols.index(k) for k in key]
-        kf = lambda r: tuple(str(r[i]) for i in idx)
+        kf = lambda r: tuple(f"{r[i]:.9g}" if isinstance(r[i], float) else str(r[i]) for i in idx)
         s_map = {kf(r): r for r in s_rows}
         assert len(s_map) == len(s_rows), "key is not unique in the Spark result"
         bad = []

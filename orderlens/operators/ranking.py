@@ -152,3 +152,27 @@ def global_position(df: DataFrame, order: Sequence[str], out: str = "position",
     if zero_based:
         res = res.withColumn(out, F.col(out) - 1)
     return res.drop("_g", "_pb")
+
+
+def text_bucket(col, n_bytes: int = 3) -> Column:
+    """A bucket of a string that is monotone in binary order: its first bytes as a number."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.conv(F.rpad(F.hex(F.substring(c, 1, n_bytes)), 2 * n_bytes, "0"), 16, 10).cast("long")
+
+
+def split_roles(df: DataFrame, key_text: Column, order: Sequence[Column], coarse: Column, test: Column,
+                group_cols: Sequence[str] = (), validation_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Adds `role`: 2 for test rows, and among the others the last `validation_share`
+    in `order` (per group) 1 (validation), the rest 0 (training).
+
+    `coarse` must be monotone in `order` with a bounded number of values per group.
+    """
+    base = df.withColumn("_test", test).withColumn("_cb", coarse)
+    train = base.where(~F.col("_test")).withColumn("_g0", F.lit(0))
+    gcols = list(group_cols) or ["_g0"]
+    ranked = running_totals(train, gcols, "_cb", list(order), {"_pos": F.lit(1).cast("long")}, group_totals=True)
+    ranked = ranked.withColumn("role", F.when(
+        F.col("_pos") <= F.floor(F.col("_pos_total") * F.lit(1.0 - validation_share) + F.lit(1e-9)), F.lit(0))
+        .otherwise(F.lit(1))).drop("_pos", "_pos_total", "_g0")
+    tests = base.where(F.col("_test")).withColumn("role", F.lit(2))
+    return ranked.unionByName(tests).drop("_test", "_cb")

@@ -77,3 +77,30 @@ def artifact_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in Python workers (once per session).
+
+    Arrow-batched functions defined here are pickled by reference, so executors need
+    the package; it is zipped on the driver and distributed with `addPyFile`.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_orderlens_shipped", False):
+        return
+    import tempfile
+    import zipfile
+
+    import orderlens
+
+    root = os.path.dirname(os.path.abspath(orderlens.__file__))
+    parent = os.path.dirname(root)
+    path = os.path.join(tempfile.mkdtemp(prefix="orderlens-pkg-"), "orderlens.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(path)
+    sc._orderlens_shipped = True

@@ -41,7 +41,7 @@ def _hash_bucket(h):
 # ---------------------------------------------------------------- reorder prediction
 
 REORDER_FEATURES = ["total_orders", "total_spent", "avg_order_value"]
-REORDER_SPEC = NetSpec(hidden=[8, 4], output="sigmoid", loss="mse")
+REORDER_SPEC = NetSpec(hidden=[8, 4], output="sigmoid", loss="mse", lr=0.01)
 
 
 def reorder_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 50,

@@ -64,7 +64,7 @@ def customer_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: distinct customers and orders, net revenue, mean net line value."""
     t = _t(spark, data_dir)
-    headers = unique_headers(t).select("order_id", "customer_id")
+    headers = unique_headers(t, ("order_id", "customer_id"))
     products = F.broadcast(t.products.select("product_id", "category_id"))
     lines = (unique_details(t).join(headers, "order_id").join(products, "product_id")
              .withColumn("net", net_amount()))

@@ -48,18 +48,26 @@ class OrderTables:
                      ("customers", "order_headers", "order_details", "products", "categories")))
 
 
-def unique_headers(t: OrderTables) -> DataFrame:
-    """Order headers with exact repeated rows once (copies share order_id)."""
-    return t.order_headers.dropDuplicates(["order_id"])
+HEADER_COLUMNS = ("order_id", "customer_id", "order_date")
+DETAIL_COLUMNS = ("order_id", "line_no", "product_id", "unit_price", "quantity", "discount")
 
 
-def unique_details(t: OrderTables) -> DataFrame:
+def unique_headers(t: OrderTables, columns=HEADER_COLUMNS) -> DataFrame:
+    """Order headers with exact repeated rows once, projected to `columns`.
+
+    Copies are whole-row identical, so a distinct over the projected columns (a plain
+    hash aggregate on the map and reduce sides) keeps exactly one row per order.
+    """
+    return t.order_headers.select(*columns).distinct()
+
+
+def unique_details(t: OrderTables, columns=DETAIL_COLUMNS) -> DataFrame:
     """Order lines with exact repeats once, hash-partitioned on order_id.
 
-    Rows sharing (order_id, line_no) are identical copies, so keeping one per key
-    equals a full-row distinct and only the key is compared.
+    The repartition on order_id also satisfies the distinct (its keys include
+    order_id) and the later join to the headers, so the lines are shuffled once.
     """
-    return t.order_details.repartition("order_id").dropDuplicates(["order_id", "line_no"])
+    return t.order_details.select(*columns).repartition("order_id").distinct()
 
 
 def spend_lines(t: OrderTables) -> DataFrame:
@@ -69,8 +77,8 @@ def spend_lines(t: OrderTables) -> DataFrame:
     decimal) and `discount_amount`.
     """
     customers = t.customers.select("customer_id", "company_name")
-    headers = unique_headers(t).select("order_id", "customer_id", "order_date").join(customers, "customer_id")
-    lines = unique_details(t).select("order_id", "line_no", "product_id", "unit_price", "quantity", "discount")
+    headers = unique_headers(t).join(customers, "customer_id")
+    lines = unique_details(t)
     return (lines.join(headers, "order_id")
             .withColumn("net", net_amount())
             .withColumn("gross", gross_amount())

@@ -3,21 +3,25 @@
 * The knee walk is restated as column logic over the curve: each position learns the
   nearest local maximum and minimum at or above it from bucketed suffix minima, and
   the knee is an aggregate over the positions where the walk would stop.
-* DBSCAN counts neighbours with a grid join of cell width eps over distinct
-  coordinates (duplicates carry a multiplicity), finds clusters as connected
-  components of core points by min-label propagation with pointer jumping
-  (checkpointed every round), and attaches border points to the adjacent cluster
-  with the smallest number.
+* DBSCAN reads core points off an exact nearest-neighbour search, contracts core
+  points sharing a small grid cell (all mutual neighbours), links cells by box
+  distance with point checks only where boxes straddle eps, finds clusters as
+  connected components by min-label propagation with pointer jumping (checkpointed
+  every round), and attaches border points to the adjacent cluster with the smallest
+  number.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.neighbors import grid_pairs
+from orderlens.operators.neighbors import distance, knn
 from orderlens.session import checkpoint_dir
 
 BLOCK = 1 << 16
@@ -71,12 +75,6 @@ def knee(curve: DataFrame, pos: str = "position", value: str = "k_distance") ->
     return spark.createDataFrame([(int(kp), float(eps))], "knee_position bigint, eps double")
 
 
-def _distinct_points(points: DataFrame, id_col: str, dims: Sequence[str]) -> DataFrame:
-    xs = [f"_p{i}" for i in range(len(dims))]
-    return points.groupBy(*[F.col(c).cast("double").alias(x) for c, x in zip(dims, xs)]).agg(
-        F.min(id_col).alias("_node"), F.count(F.lit(1)).alias("_mult"))
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Component label = smallest node id of each component (nodes: _node; edges: src, dst).
 
@@ -102,39 +100,92 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     return labels
 
 
+def _box_gap(lo_a, hi_a, lo_b, hi_b, far: bool):
+    """Per-dimension gap between two boxes: the smallest (or largest) coordinate distance."""
+    if far:
+        return F.greatest(hi_b - lo_a, hi_a - lo_b)
+    return F.greatest(F.lit(0.0), lo_b - hi_a, lo_a - hi_b)
+
+
+def _norm(parts):
+    return F.sqrt(reduce(lambda a, b: a + b, [x * x for x in parts]))
+
+
 def dbscan(points: DataFrame, id_col: str, dims: Sequence[str], eps: float, min_samples: int = 3) -> DataFrame:
     """DBSCAN labels per point: id, is_core, cluster (-1 for noise).
 
     Core: at least `min_samples` points (itself and duplicates included) within
-    distance <= eps.  Clusters are connected components of core points, numbered 0, 1,
-    ... by their smallest core id; a border point joins the adjacent cluster with the
-    smallest number.
+    distance <= eps, read off the exact `min_samples`-nearest-neighbour search.  Core
+    points sharing a sub-cell of width eps / sqrt(d) are all within eps of each other
+    and are contracted to one node; two sub-cells are linked when their core boxes lie
+    wholly within eps, and only boxes straddling eps are checked point by point.
+    Clusters are connected components of the nodes, numbered 0, 1, ... by their
+    smallest core id; a border point joins the adjacent cluster with the smallest
+    number (its neighbours within eps are among its `min_samples` nearest).
     """
     spark = points.sparkSession
     checkpoint_dir(spark)
-    xs = [f"_p{i}" for i in range(len(dims))]
-    qx = [f"_q{i}" for i in range(len(dims))]
-    nodes = _distinct_points(points, id_col, dims).checkpoint()
-    q = nodes.select(F.col("_node").alias("src"), *[F.col(x).alias(y) for x, y in zip(xs, qx)])
-    p = nodes.select(F.col("_node").alias("dst"), "_mult", *xs)
-    pairs = grid_pairs(q, qx, p, xs, float(eps)).where(F.col("_d") <= F.lit(float(eps))).select(
-        "src", "dst", "_mult").checkpoint()
-    core = (pairs.groupBy("src").agg(F.sum("_mult").alias("_cnt"))
-            .select(F.col("src").alias("_node"), (F.col("_cnt") >= min_samples).alias("is_core")))
-    core_ids = core.where("is_core").select("_node")
-    core_edges = (pairs.join(core_ids.withColumnRenamed("_node", "src"), "src", "left_semi")
-                  .join(core_ids.withColumnRenamed("_node", "dst"), "dst", "left_semi")
-                  .where(F.col("src") != F.col("dst")).select("src", "dst"))
-    comp = connected_components(core_ids, core_edges)
+    d = len(dims)
+    xs = [f"_p{i}" for i in range(d)]
+    pts = points.select(F.col(id_col).alias("_id"), *[F.col(c).cast("double").alias(x) for c, x in zip(dims, xs)])
+    nodes = pts.groupBy(*xs).agg(F.min("_id").alias("_node")).checkpoint()
+    id_node = pts.join(nodes, xs).select("_id", "_node")
+    nb = knn(nodes, pts.withColumnRenamed("_id", "_nid"), xs, min_samples, "_node", "_nid")
+    near = nb.where(F.col("distance") <= F.lit(float(eps))).join(
+        id_node.withColumnRenamed("_id", "_nid").withColumnRenamed("_node", "_nb"), "_nid")
+    core = (near.groupBy("_node").agg(F.count(F.lit(1)).alias("_c"))
+            .select("_node", (F.col("_c") >= min_samples).alias("is_core")))
+    node_core = nodes.join(core, "_node", "left").select(
+        "_node", *xs, F.coalesce("is_core", F.lit(False)).alias("is_core")).checkpoint()
+
+    side = float(eps) / math.sqrt(d) * (1.0 - 1e-9)
+    cores = node_core.where("is_core").select("_node", *xs, *[F.floor(F.col(x) / side).cast("long").alias(f"_s{i}")
+                                                                for i, x in enumerate(xs)])
+    scols = [f"_s{i}" for i in range(d)]
+    cells = cores.groupBy(*scols).agg(
+        F.min("_node").alias("_cell"),
+        *[F.min(x).alias(f"_lo{i}") for i, x in enumerate(xs)], *[F.max(x).alias(f"_hi{i}") for i, x in enumerate(xs)]
+    ).checkpoint()
+    reach = int(math.floor(math.sqrt(d))) + 1
+    offs = [o for o in itertools.product(range(-reach, reach + 1), repeat=d) if o > tuple([0] * d)]
+    a = cells.select(*[F.col(c).alias(f"a{c}") for c in cells.columns])
+    shifted = a.withColumn("_o", F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in offs])))
+    for i in range(d):
+        shifted = shifted.withColumn(f"_t{i}", F.col(f"a_s{i}") + F.col("_o")[i])
+    b = cells.select(*[F.col(c).alias(f"b{c}") for c in cells.columns])
+    pairs = shifted.join(b, [shifted[f"_t{i}"] == b[f"b_s{i}"] for i in range(d)])
+    lo = lambda p, i: F.col(f"{p}_lo{i}")
+    hi = lambda p, i: F.col(f"{p}_hi{i}")
+    far = _norm([_box_gap(lo("a", i), hi("a", i), lo("b", i), hi("b", i), True) for i in range(d)])
+    near_gap = _norm([_box_gap(lo("a", i), hi("a", i), lo("b", i), hi("b", i), False) for i in range(d)])
+    pairs = pairs.select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst"),
+                         *[F.col(c) for c in pairs.columns if c[:4] in ("a_lo", "a_hi", "b_lo", "b_hi")],
+                         far.alias("_far"), near_gap.alias("_near")).where(F.col("_near") <= F.lit(float(eps)))
+    pairs = pairs.checkpoint()
+    sure = pairs.where(F.col("_far") <= F.lit(float(eps))).select("src", "dst")
+    unsure = pairs.where(F.col("_far") > F.lit(float(eps)))
+    member = cores.join(cells.select(*scols, "_cell"), scols).select("_cell", "_node", *xs)
+    left = unsure.join(member.withColumnRenamed("_cell", "src"), "src").where(
+        _norm([_box_gap(F.col(x), F.col(x), lo("b", i), hi("b", i), False) for i, x in enumerate(xs)])
+        <= F.lit(float(eps))).select("src", "dst", *[F.col(x).alias(f"u{i}") for i, x in enumerate(xs)])
+    right = unsure.join(member.withColumnRenamed("_cell", "dst"), "dst").where(
+        _norm([_box_gap(F.col(x), F.col(x), lo("a", i), hi("a", i), False) for i, x in enumerate(xs)])
+        <= F.lit(float(eps))).select("src", "dst", *[F.col(x).alias(f"v{i}") for i, x in enumerate(xs)])
+    checked = (left.join(right, ["src", "dst"])
+               .where(distance([F.col(f"u{i}") for i in range(d)], [F.col(f"v{i}") for i in range(d)])
+                      <= F.lit(float(eps)))
+               .select("src", "dst").distinct())
+    links = sure.unionByName(checked)
+    edges = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    comp = connected_components(cells.select(F.col("_cell").alias("_node")), edges)
     numbers = comp.select("_label").distinct().select(
         "_label", (F.row_number().over(Window.orderBy("_label")) - 1).cast("long").alias("cluster"))
-    core_cluster = comp.join(numbers, "_label").select("_node", "cluster")
-    border = (pairs.join(core_cluster.withColumnRenamed("_node", "dst"), "dst")
-              .groupBy("src").agg(F.min("cluster").alias("_bc")).withColumnRenamed("src", "_node"))
-    node_lab = (core.join(core_cluster, "_node", "left").join(border, "_node", "left")
+    cell_cluster = comp.join(numbers, "_label").select(F.col("_node").alias("_cell"), "cluster")
+    core_cluster = member.join(cell_cluster, "_cell").select("_node", "cluster").checkpoint()
+    border = (near.select("_node", "_nb").join(core_cluster.withColumnRenamed("_node", "_nb"), "_nb")
+              .groupBy("_node").agg(F.min("cluster").alias("_bc")))
+    node_lab = (node_core.select("_node", "is_core").join(core_cluster, "_node", "left").join(border, "_node", "left")
                 .select("_node", "is_core",
                         F.when(F.col("is_core"), F.col("cluster")).otherwise(F.coalesce("_bc", F.lit(-1)))
                         .cast("long").alias("cluster")))
-    keyed = points.select(id_col, *[F.col(c).cast("double").alias(x) for c, x in zip(dims, xs)])
-    node_xy = nodes.select("_node", *xs)
-    return keyed.join(node_xy, xs).join(node_lab, "_node").select(id_col, "is_core", "cluster")
+    return id_node.join(node_lab, "_node").select(F.col("_id").alias(id_col), "is_core", "cluster")

@@ -73,6 +73,26 @@ def grid_pairs(queries: DataFrame, qxs: Sequence[str], points: DataFrame, pxs: S
     return pairs.withColumn("_d", distance([F.col(x) for x in qxs], [F.col(x) for x in pxs]))
 
 
+MAX_CELL_POINTS = 256
+
+
+def start_radius(plist: DataFrame, pxs: Sequence[str], spans: Sequence[float], diag: float, k: int,
+                 max_cell: int = MAX_CELL_POINTS) -> float:
+    """A first grid width from the average density, halved until no cell holds more than
+    `max_cell` distinct points, so a dense region never makes a quadratic pair set."""
+    d = len(pxs)
+    n_cells = max(plist.count(), 1)
+    volume = reduce(lambda a, b: a * b, [max(s, diag * 1e-6, 1e-12) for s in spans])
+    r = max((volume * max(k, 1) / n_cells) ** (1.0 / d), diag * 1e-6, 1e-9)
+    for _ in range(40):
+        cells = [F.floor(F.col(x) / r).cast("long") for x in pxs]
+        top = plist.groupBy(*cells).count().agg(F.max("count")).first()[0] or 0
+        if top <= max_cell or r <= diag * 1e-9:
+            break
+        r /= 2.0
+    return r
+
+
 def knn(queries: DataFrame, points: DataFrame, dims: Sequence[str], k: int, qid: str, pid: str,
         query_dims: Sequence[str] | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """The k nearest points of every query: (qid, rank, pid, distance, carried columns).
@@ -97,9 +117,7 @@ def knn(queries: DataFrame, points: DataFrame, dims: Sequence[str], k: int, qid:
     spans = [max(ph, qh if qh is not None else ph) - min(pl, ql if ql is not None else pl)
              for (pl, ph), (ql, qh) in zip(pb, qb)]
     diag = math.sqrt(sum(s * s for s in spans))
-    n_cells = max(plist.count(), 1)
-    volume = reduce(lambda a, b: a * b, [max(s, diag * 1e-6, 1e-12) for s in spans])
-    r = max((volume * max(k, 1) / n_cells) ** (1.0 / d), diag * 1e-6, 1e-9)
+    r = start_radius(plist, px, spans, diag, k)
     done_parts = []
     while True:
         last = r >= diag

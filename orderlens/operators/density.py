@@ -111,32 +111,34 @@ def _norm(parts):
     return F.sqrt(reduce(lambda a, b: a + b, [x * x for x in parts]))
 
 
-def dbscan(points: DataFrame, id_col: str, dims: Sequence[str], eps: float, min_samples: int = 3) -> DataFrame:
+def dbscan(points: DataFrame, id_col: str, dims: Sequence[str], eps: float, min_samples: int = 3,
+           neighbors: DataFrame | None = None) -> DataFrame:
     """DBSCAN labels per point: id, is_core, cluster (-1 for noise).
 
     Core: at least `min_samples` points (itself and duplicates included) within
-    distance <= eps, read off the exact `min_samples`-nearest-neighbour search.  Core
-    points sharing a sub-cell of width eps / sqrt(d) are all within eps of each other
-    and are contracted to one node; two sub-cells are linked when their core boxes lie
-    wholly within eps, and only boxes straddling eps are checked point by point.
-    Clusters are connected components of the nodes, numbered 0, 1, ... by their
-    smallest core id; a border point joins the adjacent cluster with the smallest
-    number (its neighbours within eps are among its `min_samples` nearest).
+    distance <= eps, read off the exact `min_samples`-nearest-neighbour search (pass
+    `neighbors` as (id, rank, neighbor_id, distance) to reuse one).  Core points
+    sharing a sub-cell of width eps / sqrt(d) are all within eps of each other and are
+    contracted to one node; two sub-cells are linked when their core boxes lie wholly
+    within eps, and only boxes straddling eps are checked point by point.  Clusters are
+    connected components of the nodes, numbered 0, 1, ... by their smallest core id; a
+    border point joins the adjacent cluster with the smallest number (its neighbours
+    within eps are among its `min_samples` nearest).
     """
     spark = points.sparkSession
     checkpoint_dir(spark)
     d = len(dims)
     xs = [f"_p{i}" for i in range(d)]
     pts = points.select(F.col(id_col).alias("_id"), *[F.col(c).cast("double").alias(x) for c, x in zip(dims, xs)])
-    nodes = pts.groupBy(*xs).agg(F.min("_id").alias("_node")).checkpoint()
-    id_node = pts.join(nodes, xs).select("_id", "_node")
-    nb = knn(nodes, pts.withColumnRenamed("_id", "_nid"), xs, min_samples, "_node", "_nid")
-    near = nb.where(F.col("distance") <= F.lit(float(eps))).join(
-        id_node.withColumnRenamed("_id", "_nid").withColumnRenamed("_node", "_nb"), "_nid")
-    core = (near.groupBy("_node").agg(F.count(F.lit(1)).alias("_c"))
-            .select("_node", (F.col("_c") >= min_samples).alias("is_core")))
-    node_core = nodes.join(core, "_node", "left").select(
-        "_node", *xs, F.coalesce("is_core", F.lit(False)).alias("is_core")).checkpoint()
+    if neighbors is None:
+        nb = knn(pts, pts.withColumnRenamed("_id", "_nid"), xs, min_samples, "_id", "_nid")
+    else:
+        nb = neighbors.select(F.col(neighbors.columns[0]).alias("_id"), F.col(neighbors.columns[2]).alias("_nid"),
+                              F.col("distance"))
+    near = nb.where(F.col("distance") <= F.lit(float(eps))).select("_id", "_nid")
+    core = near.groupBy("_id").agg((F.count(F.lit(1)) >= min_samples).alias("is_core"))
+    node_core = pts.join(core, "_id", "left").select(
+        F.col("_id").alias("_node"), *xs, F.coalesce("is_core", F.lit(False)).alias("is_core")).checkpoint()
 
     side = float(eps) / math.sqrt(d) * (1.0 - 1e-9)
     cores = node_core.where("is_core").select("_node", *xs, *[F.floor(F.col(x) / side).cast("long").alias(f"_s{i}")
@@ -182,10 +184,11 @@ def dbscan(points: DataFrame, id_col: str, dims: Sequence[str], eps: float, min_
         "_label", (F.row_number().over(Window.orderBy("_label")) - 1).cast("long").alias("cluster"))
     cell_cluster = comp.join(numbers, "_label").select(F.col("_node").alias("_cell"), "cluster")
     core_cluster = member.join(cell_cluster, "_cell").select("_node", "cluster").checkpoint()
-    border = (near.select("_node", "_nb").join(core_cluster.withColumnRenamed("_node", "_nb"), "_nb")
+    border = (near.select(F.col("_id").alias("_node"), F.col("_nid").alias("_nb"))
+              .join(core_cluster.withColumnRenamed("_node", "_nb"), "_nb")
               .groupBy("_node").agg(F.min("cluster").alias("_bc")))
     node_lab = (node_core.select("_node", "is_core").join(core_cluster, "_node", "left").join(border, "_node", "left")
                 .select("_node", "is_core",
                         F.when(F.col("is_core"), F.col("cluster")).otherwise(F.coalesce("_bc", F.lit(-1)))
                         .cast("long").alias("cluster")))
-    return id_node.join(node_lab, "_node").select(F.col("_id").alias(id_col), "is_core", "cluster")
+    return node_lab.select(F.col("_node").alias(id_col), "is_core", "cluster")

@@ -38,8 +38,9 @@ def knn_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _neighbors(scaled_points(spend_totals(spark, data_dir)))
 
 
-def _curve(points: DataFrame) -> DataFrame:
-    third = _neighbors(points).where(F.col("neighbor_rank") == MIN_SAMPLES).select(
+def _curve(points: DataFrame, neighbors: DataFrame | None = None) -> DataFrame:
+    nb = neighbors if neighbors is not None else _neighbors(points)
+    third = nb.where(F.col("neighbor_rank") == MIN_SAMPLES).select(
         "customer_id", F.col("distance").alias("k_distance"))
     return global_position(third, ["k_distance", "customer_id"], out="position").select(
         F.col("position").cast("bigint").alias("position"), "customer_id", "k_distance")
@@ -63,12 +64,13 @@ def dbscan_clusters(spark: SparkSession, data_dir: str, eps: float = 0.5) -> Dat
 
 def segment(spark: SparkSession, data_dir: str) -> DataFrame:
     spend = spend_totals(spark, data_dir)
-    pts = scaled_points(spend)
-    eps = D.knee(_curve(pts)).first()["eps"]
+    pts = scaled_points(spend).checkpoint()
+    nb = _neighbors(pts)
+    eps = D.knee(_curve(pts, nb)).first()["eps"]
     if eps is None:
         labels = pts.select("customer_id", F.lit(-1).cast("long").alias("cluster"))
     else:
-        labels = D.dbscan(pts, "customer_id", SCALED, eps, MIN_SAMPLES).select("customer_id", "cluster")
+        labels = D.dbscan(pts, "customer_id", SCALED, eps, MIN_SAMPLES, neighbors=nb).select("customer_id", "cluster")
     return spend.join(labels, "customer_id").select("customer_id", *SPEND_FEATURES, "cluster")
 
 

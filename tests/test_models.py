@@ -94,23 +94,31 @@ def test_spending_kmeans_fixed_point(spark, scratch_dir):
     assert _kmeans_cost(X, lab, C) <= 1.05 * _best_lloyd(X, 4)
 
 
-def _svm_min_objective(X, y, C=1.0, iters=3000):
-    # dual coordinate descent for the hinge-loss SVM with an unregularised bias handled by augmentation
+def _svm_min_objective(X, y, C=1.0, epochs=400):
+    """Near-exact minimum of 1/2|w|^2 + C sum hinge: dual coordinate descent with a weakly
+    regularised bias column, then an exact search of the bias over the hinge breakpoints."""
     n = len(y)
-    Xa = np.hstack([X, np.full((n, 1), 10.0)])
+    B = 10.0
+    Xa = np.hstack([X, np.full((n, 1), B)])
     a = np.zeros(n)
     w = np.zeros(Xa.shape[1])
     Q = (Xa * Xa).sum(1)
-    for _ in range(iters):
-        for i in np.random.default_rng(0).permutation(n):
+    rng = np.random.default_rng(0)
+    for _ in range(epochs):
+        for i in rng.permutation(n):
             g = y[i] * Xa[i] @ w - 1
             new = min(max(a[i] - g / Q[i], 0), C)
-            w += (new - a[i]) * y[i] * Xa[i]
-            a[i] = new
-        if _ > 50:
-            break
-    wv, b = w[:-1], w[-1] * 10.0
-    return 0.5 * wv @ wv + C * np.maximum(0, 1 - y * (X @ wv + b)).sum()
+            if new != a[i]:
+                w += (new - a[i]) * y[i] * Xa[i]
+                a[i] = new
+    wv = w[:-1]
+
+    def obj(wv, b):
+        return 0.5 * wv @ wv + C * np.maximum(0, 1 - y * (X @ wv + b)).sum()
+
+    cands = np.concatenate([[w[-1] * B], y - X @ wv])
+    b = min(cands, key=lambda t: obj(wv, t))
+    return obj(wv, b)
 
 
 def test_credit_linear_svm(spark):

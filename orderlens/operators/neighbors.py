@@ -5,7 +5,7 @@ Points are first collapsed to distinct coordinates, each keeping its k smallest
 never multiply the work.  Every query is joined with the points in its own and the
 3^d surrounding grid cells of width r; a query whose k-th found distance is at most r
 is finished, because every point within r of it was in those cells.  The others are
-retried with r doubled, until r spans the data.  Ties are broken by point id, so the
+retried with r tripled, until r spans the data.  Ties are broken by point id, so the
 answer equals a brute-force sort on (distance, id).  Each round's results and the
 queries still open are checkpointed, keeping the lineage short.
 """
@@ -74,6 +74,7 @@ def grid_pairs(queries: DataFrame, qxs: Sequence[str], points: DataFrame, pxs: S
 
 
 MAX_CELL_POINTS = 256
+GROWTH = 3.0  # radius factor between rounds
 
 
 def start_radius(plist: DataFrame, pxs: Sequence[str], spans: Sequence[float], diag: float, k: int,
@@ -84,13 +85,14 @@ def start_radius(plist: DataFrame, pxs: Sequence[str], spans: Sequence[float], d
     n_cells = max(plist.count(), 1)
     volume = reduce(lambda a, b: a * b, [max(s, diag * 1e-6, 1e-12) for s in spans])
     r = max((volume * max(k, 1) / n_cells) ** (1.0 / d), diag * 1e-6, 1e-9)
-    for _ in range(40):
-        cells = [F.floor(F.col(x) / r).cast("long") for x in pxs]
-        top = plist.groupBy(*cells).count().agg(F.max("count")).first()[0] or 0
-        if top <= max_cell or r <= diag * 1e-9:
-            break
-        r /= 2.0
-    return r
+    levels = 24
+    lv = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("_lv")
+    width = F.lit(r) / F.pow(F.lit(2.0), F.col("_lv"))
+    per_level = (plist.select(*pxs, lv)
+                 .groupBy("_lv", *[F.floor(F.col(x) / width).cast("long") for x in pxs]).count()
+                 .groupBy("_lv").agg(F.max("count").alias("_m")).collect())
+    fits = sorted(row["_lv"] for row in per_level if row["_m"] <= max_cell)
+    return r / (2.0 ** (fits[0] if fits else levels - 1))
 
 
 def knn(queries: DataFrame, points: DataFrame, dims: Sequence[str], k: int, qid: str, pid: str,
@@ -119,22 +121,21 @@ def knn(queries: DataFrame, points: DataFrame, dims: Sequence[str], k: int, qid:
     diag = math.sqrt(sum(s * s for s in spans))
     r = start_radius(plist, px, spans, diag, k)
     done_parts = []
-    while True:
+    n_active = active.count()
+    while n_active:
         last = r >= diag
         pairs = grid_pairs(active, qx, plist, px, r).select("_qid", "_d", F.explode("_ids").alias("_e"))
         w = Window.partitionBy("_qid").orderBy("_d", "_e._pid")
         top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        top = top.checkpoint()
+        stats = F.count(F.lit(1)).over(Window.partitionBy("_qid"))
+        far = F.max("_d").over(Window.partitionBy("_qid"))
+        top = top.withColumn("_ok", F.lit(last) | ((stats >= k_eff) & (far <= r))).checkpoint()
+        done_parts.append(top.where("_ok").drop("_ok"))
         if last:
-            done_parts.append(top)
-            break
-        ok = (top.groupBy("_qid").agg(F.count(F.lit(1)).alias("_n"), F.max("_d").alias("_m"))
-              .where((F.col("_n") >= k_eff) & (F.col("_m") <= r)).select("_qid"))
-        done_parts.append(top.join(ok, "_qid", "left_semi"))
-        active = active.join(ok, "_qid", "left_anti").checkpoint()
-        if active.isEmpty():
             break
-        r *= 2.0
+        active = active.join(top.where("_ok").select("_qid").distinct(), "_qid", "left_anti").checkpoint()
+        n_active = active.count()
+        r *= GROWTH
     res = reduce(lambda a, b: a.unionByName(b), done_parts)
     return res.select(F.col("_qid").alias(qid), F.col("rank").cast("int").alias("rank"),
                       F.col("_e._pid").alias(pid), F.col("_d").alias("distance"),

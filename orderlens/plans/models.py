@@ -30,6 +30,10 @@ CREDIT_FEATURES = ["age", "income", "credit_score", "has_default"]
 HOUSE_FEATURES = ["area", "rooms", "building_age", "location_score"]
 TREE_DEPTH = 30
 TREE_BINS = 1024
+# Forest trees: 10 levels hold about a thousand leaves each; 64 candidate thresholds per
+# feature and a 1 GB histogram budget keep each level to one pass over the data.
+FOREST_DEPTH = 10
+FOREST_BINS = 64
 
 
 def _applications(spark, data_dir) -> DataFrame:
@@ -117,12 +121,16 @@ def credit_approval_service(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def house_price_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """50-tree regression forest (bootstrap, all features per split, seed 42) on house sales."""
+    """50-tree regression forest (bootstrap, all features per split, seed 42) on house sales.
+
+    Writes test RMSE and r2 and saves the forest.
+    """
     target = out_dir or artifact_dir(spark, "house_price_forest")
     h = read_table(spark, data_dir, "house_sales").withColumn("_test", is_test(F.col("sale_id")))
     asm = VectorAssembler(inputCols=HOUSE_FEATURES, outputCol="features")
     rf = RandomForestRegressor(labelCol="price", featuresCol="features", numTrees=50, featureSubsetStrategy="all",
-                               bootstrap=True, seed=42, maxDepth=12, maxBins=256, minInstancesPerNode=1)
+                               bootstrap=True, seed=42, maxDepth=FOREST_DEPTH, maxBins=FOREST_BINS,
+                               minInstancesPerNode=1, maxMemoryInMB=1024)
     model = Pipeline(stages=[asm, rf]).fit(h.where(~F.col("_test")))
     model.write().overwrite().save(f"{target}/model")
     pred = model.transform(h.where(F.col("_test"))).select("sale_id", "price", F.col("prediction").alias("predicted"))

@@ -111,9 +111,12 @@ def knn(queries: DataFrame, points: DataFrame, dims: Sequence[str], k: int, qid:
     n_points = plist.select(F.sum(F.size("_ids"))).first()[0] or 0
     active = queries.select(F.col(qid).alias("_qid"),
                             *[F.col(c).cast("double").alias(x) for c, x in zip(query_dims, qx)]).checkpoint()
+    ptypes = dict(points.dtypes)
+    empty = spark.createDataFrame([], ", ".join(
+        [f"`{qid}` {dict(queries.dtypes)[qid]}", "rank int", f"`{pid}` {ptypes[pid]}", "distance double"]
+        + [f"`{c}` {ptypes[c]}" for c in carry]))
     if n_points == 0:
-        return spark.createDataFrame([], f"{qid} {dict(queries.dtypes)[qid]}, rank int, {pid} "
-                                         f"{dict(points.dtypes)[pid]}, distance double")
+        return empty
     k_eff = min(k, n_points)
     pb, qb = _bounds(plist, px), _bounds(active, qx)
     spans = [max(ph, qh if qh is not None else ph) - min(pl, ql if ql is not None else pl)
@@ -136,6 +139,8 @@ def knn(queries: DataFrame, points: DataFrame, dims: Sequence[str], k: int, qid:
         active = active.join(top.where("_ok").select("_qid").distinct(), "_qid", "left_anti").checkpoint()
         n_active = active.count()
         r *= GROWTH
+    if not done_parts:
+        return empty
     res = reduce(lambda a, b: a.unionByName(b), done_parts)
     return res.select(F.col("_qid").alias(qid), F.col("rank").cast("int").alias("rank"),
                       F.col("_e._pid").alias(pid), F.col("_d").alias("distance"),

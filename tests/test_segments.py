@@ -133,3 +133,11 @@ def test_segmentation_on_tables(spark, scratch_dir):
     assert seg == lab
     out = {r["customer_id"] for r in J.density_outliers(spark, d).collect()}
     assert out == {a for a, c in lab.items() if c == -1}
+
+
+def test_knn_with_no_queries_or_no_points(spark):
+    q = spark.createDataFrame([], "id long, x double, y double")
+    p = spark.createDataFrame([(1, 0.0, 0.0, 1)], "pid long, x double, y double, lab int")
+    assert knn(q, p, ["x", "y"], 3, "id", "pid", carry=["lab"]).collect() == []
+    got = knn(p.withColumnRenamed("pid", "id"), p.limit(0), ["x", "y"], 3, "id", "pid", carry=["lab"])
+    assert got.collect() == [] and got.columns == ["id", "rank", "pid", "distance", "lab"]

@@ -15,7 +15,7 @@ FROM candidates"""
 
 NEURON_SCORE_SQL = """
 SELECT candidate_id, z, 1 / (1 + exp(-z)) AS score
-FROM (SELECT candidate_id, 0.4 * mid_score + 0.6 * final_score - 20.0 AS z FROM candidates)"""
+FROM (SELECT candidate_id, CAST(0.4 * mid_score + 0.6 * final_score - 20.0 AS DOUBLE) AS z FROM candidates)"""
 
 _EXAM = """
 ex AS (SELECT school, hired AS y, 1 / (1 + exp(-(((4 * mid_score + 6 * final_score) / 10.0) - 50) / 10)) AS p

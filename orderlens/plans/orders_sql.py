@@ -175,10 +175,10 @@ FROM order_headers"""
 
 LINE_QUANTILES_SQL = "WITH " + _LINES + """,
 q AS (SELECT quantile_cont(discount, [0.25, 0.5, 0.75]) AS qd, quantile_cont(net, [0.25, 0.5, 0.75]) AS qa FROM risk)
-SELECT 'discount' AS column_name, 0.25 AS p, qd[1] AS value FROM q UNION ALL
-SELECT 'discount', 0.5, qd[2] FROM q UNION ALL SELECT 'discount', 0.75, qd[3] FROM q UNION ALL
-SELECT 'total_amount', 0.25, qa[1] FROM q UNION ALL SELECT 'total_amount', 0.5, qa[2] FROM q UNION ALL
-SELECT 'total_amount', 0.75, qa[3] FROM q"""
+SELECT 'discount' AS column_name, CAST(0.25 AS DOUBLE) AS p, qd[1] AS value FROM q UNION ALL
+SELECT 'discount', CAST(0.5 AS DOUBLE), qd[2] FROM q UNION ALL SELECT 'discount', CAST(0.75 AS DOUBLE), qd[3] FROM q
+UNION ALL SELECT 'total_amount', CAST(0.25 AS DOUBLE), qa[1] FROM q UNION ALL
+SELECT 'total_amount', CAST(0.5 AS DOUBLE), qa[2] FROM q UNION ALL SELECT 'total_amount', CAST(0.75 AS DOUBLE), qa[3] FROM q"""
 
 RETURN_RISK_LABELS_SQL = "WITH " + _LINES + """,
 q AS (SELECT quantile_cont(discount, 0.75) AS qd, quantile_cont(net, 0.25) AS qa FROM risk)

@@ -311,3 +311,18 @@ def category_propensity(spark: SparkSession, data_dir: str, out_dir: str | None
                    "f1_1", F.col("auc").alias("roc_auc")))
     out.write.mode("overwrite").partitionBy("category_id").json(f"{target}/reports")
     return out
+
+
+def risk_line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return-risk probability of every risk line (training, validation and test alike)
+    from the fitted return-risk network, with the line's split role."""
+    fit, _, _ = fit_return_risk(spark, data_dir)
+    rows = _risk_rows(spark, data_dir)
+    scored = rows.select("order_id", "line_no", "return_risk", "role", "x").mapInPandas(
+        score_fn(RISK_SPEC, fit.params, fit.scalers, len(RISK_FEATURES),
+                 ["order_id", "line_no", "return_risk", "role"]),
+        "order_id long, line_no int, return_risk int, role int, p array<double>")
+    part = F.when(F.col("role") == 0, F.lit("train")).when(F.col("role") == 1, F.lit("validation")).otherwise(
+        F.lit("test"))
+    return scored.select("order_id", "line_no", "return_risk", part.alias("part"),
+                         F.col("p")[0].alias("probability"))

@@ -91,3 +91,16 @@ def customer_segmentation(spark: SparkSession, data_dir: str, out_dir: str | Non
 def density_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers the density segmentation leaves as noise, with order count and spend."""
     return segment(spark, data_dir).where(F.col("cluster") == -1).select("customer_id", "total_orders", "total_spent")
+
+
+def customer_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per density segment (-1 = outliers): customer count and mean spend features.
+
+    Describes what each segment of the knee-radius DBSCAN segmentation looks like.
+    """
+    seg = segment(spark, data_dir)
+    return seg.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("total_orders").alias("mean_total_orders"),
+        F.avg("total_spent").alias("mean_total_spent"),
+        F.avg("avg_order_value").alias("mean_avg_order_value"))

@@ -117,3 +117,15 @@ def test_category_propensity_laws(spark, scratch_dir):
         assert r["test_rows"] == math.ceil(0.2 * pos) + math.ceil(0.2 * (n - pos))
         share = max(r["positives"], r["test_rows"] - r["positives"]) / r["test_rows"]
         assert r["accuracy"] >= share - 0.02
+
+
+def test_risk_line_scores_cover_all_lines(spark):
+    d = sf_dir("sf0.01")
+    got = J.risk_line_scores(spark, d)
+    from orderlens.plans.orders import order_lines
+    assert got.count() == order_lines(spark, d).count()
+    assert got.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+    _, scored, _ = J.fit_return_risk(spark, d)
+    test = {(r["order_id"], r["line_no"]): r["probability"] for r in scored.collect()}
+    mine = {(r["order_id"], r["line_no"]): r["probability"] for r in got.where("part = 'test'").collect()}
+    assert mine.keys() == test.keys() and all(abs(mine[k] - test[k]) < 1e-12 for k in mine)

@@ -141,3 +141,15 @@ def test_knn_with_no_queries_or_no_points(spark):
     assert knn(q, p, ["x", "y"], 3, "id", "pid", carry=["lab"]).collect() == []
     got = knn(p.withColumnRenamed("pid", "id"), p.limit(0), ["x", "y"], 3, "id", "pid", carry=["lab"])
     assert got.collect() == [] and got.columns == ["id", "rank", "pid", "distance", "lab"]
+
+
+def test_segment_profile_sums_to_customers(spark, scratch_dir):
+    d = sf_dir("sf0.01")
+    prof = J.customer_segment_profile(spark, d).collect()
+    seg = J.customer_segmentation(spark, d, f"{scratch_dir}/seg2").collect()
+    assert sum(r["customers"] for r in prof) == len(seg)
+    by = {}
+    for r in seg:
+        by.setdefault(r["cluster"], []).append(r["total_spent"])
+    for r in prof:
+        assert abs(r["mean_total_spent"] - sum(by[r["cluster"]]) / len(by[r["cluster"]])) < 1e-6

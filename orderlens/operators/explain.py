@@ -14,7 +14,6 @@ from __future__ import annotations
 import pickle
 
 import numpy as np
-import pandas as pd
 
 from orderlens.operators.network import NetSpec, Scaler, _stack
 

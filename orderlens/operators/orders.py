@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import date_part_columns, month_on_circle, safe_ratio
+from orderlens.functions.columns import date_part_columns, month_on_circle
 from orderlens.operators.ranking import exact_quantiles
 
 

@@ -129,3 +129,29 @@ def test_risk_line_scores_cover_all_lines(spark):
     test = {(r["order_id"], r["line_no"]): r["probability"] for r in scored.collect()}
     mine = {(r["order_id"], r["line_no"]): r["probability"] for r in got.where("part = 'test'").collect()}
     assert mine.keys() == test.keys() and all(abs(mine[k] - test[k]) < 1e-12 for k in mine)
+
+
+def test_trainer_equals_local_adam_on_one_partition(spark):
+    from orderlens.operators.network import Scaler, _adam_epoch, train_networks
+
+    rng = np.random.default_rng(5)
+    n = 300
+    X = rng.normal(size=(n, 3))
+    y = (X[:, 0] + 0.5 * X[:, 1] > 0).astype(float)
+    rows = [(i, [float(v) for v in X[i]], [float(y[i])], [0], [1.0], 7, i) for i in range(n)]
+    df = spark.createDataFrame(rows, "id long, x array<double>, y array<double>, role array<int>, "
+                                     "w array<double>, _part long, _key long")
+    spec = NetSpec([4], "sigmoid", loss="bce")
+    fit = train_networks(df, spec, 3, 1, epochs=3, seed=11)
+    mean, sd = X.mean(0), X.std(0)
+    sc = Scaler(mean, mean, sd)
+    params = init_params(spec, 3, 11)
+    m = [np.zeros_like(a) for a in params]
+    v = [np.zeros_like(a) for a in params]
+    t = 0
+    Xs = sc.apply(X)
+    for rnd in range(3):
+        r = np.random.default_rng([11, rnd, 0, 0])
+        t = _adam_epoch(spec, params, m, v, t, Xs, y, np.ones(n), r)
+    assert all(np.allclose(a, b, atol=1e-10) for a, b in zip(fit.params[0], params))
+    assert [h["epoch"] for h in fit.history[0]] == [1, 2, 3]

@@ -75,16 +75,16 @@ def knee(curve: DataFrame, pos: str = "position", value: str = "k_distance") ->
     return spark.createDataFrame([(int(kp), float(eps))], "knee_position bigint, eps double")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label = smallest node id of each component (nodes: _node; edges: src, dst).
 
     Each round takes the smallest label among neighbours, then jumps to the label's own
     label; both are joins on ids, spread across the cluster.  Edges must hold both
-    directions.
+    directions.  Labels only ever shrink, so the rounds end by themselves.
     """
     checkpoint_dir(nodes.sparkSession)
     labels = nodes.select("_node", F.col("_node").alias("_label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nb = (edges.join(labels.withColumnRenamed("_node", "dst"), "dst")
               .groupBy("src").agg(F.min("_label").alias("_nl")))
         step = (labels.join(nb.withColumnRenamed("src", "_node"), "_node", "left")
@@ -96,8 +96,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             F.col("_label") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def _box_gap(lo_a, hi_a, lo_b, hi_b, far: bool):

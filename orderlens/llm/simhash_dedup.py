@@ -73,8 +73,8 @@ def shared_variants(marks: np.ndarray, prefix: int, lead: int, half: int, room:
     away = np.bitwise_count((marks >> np.uint64(64 - lead)) ^ np.uint64(prefix))
     size = sum(int((away == k).sum()) * sum(map(len, masks[:half - k + 1])) for k in range(half + 1))
     if size > room and lead < 40:  # write out the variants part by part
-        parts = [shared_variants(marks, 2 * prefix + i, lead + 1, half, room) for i in (0, 1)
-                 for marks in [marks[away <= half]]]
+        near = marks[away <= half]
+        parts = [shared_variants(near, 2 * prefix + i, lead + 1, half, room) for i in (0, 1)]
         return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
     low = np.uint64((1 << (64 - lead)) - 1)
     variants, origins = [], []

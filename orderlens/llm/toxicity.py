@@ -49,15 +49,16 @@ def word_patterns(word: str) -> list[str]:
 def learn_lexicon(labelled: DataFrame, size: int = 5000) -> dict[str, float]:
     """Patterns of toxic documents with their weights, from rows of text and toxic.
 
-    Documents that share their rarest-hashed long word count once, so that a group of
-    copies can't pass for independent evidence.  A pattern must be unlikelier to arise by
+    Documents that share the smallest hash of their three-word passages count once, so that
+    a group of copies can't pass for independent evidence.  A pattern must be unlikelier to arise by
     chance than one in a thousand among all patterns tried.
     """
 
     def words(batches):
         for b in batches:
-            own = [sorted(set(fold(t).split())) for t in b.column("text").to_pylist()]
-            key = [min((xxhash.xxh64_intdigest(w) >> 1 for w in ws if len(w) > 6), default=hash(tuple(map(len, ws))) >> 1) for ws in own]
+            own = [fold(t).split() for t in b.column("text").to_pylist()]
+            key = [min(xxhash.xxh64_intdigest(" ".join(ws[i:i + 3])) >> 1 for i in range(max(1, len(ws) - 2))) for ws in own]
+            own = [sorted(set(ws)) for ws in own]
             yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), b.column("toxic"), pa.array(own, pa.list_(pa.string()))],
                                              ["key", "toxic", "words"])
 

@@ -1,9 +1,9 @@
 """Streaming request scoring: credit approvals from the saved tree, hiring decisions
 from nearest labeled candidates.
 
-Requests are read as a file stream.  Repeated deliveries are dropped with
-`dropDuplicatesWithinWatermark` on request_id (copies are identical, so they share
-their received_at); the watermark bounds the de-duplication state.  Each micro-batch
+Requests are read as a file stream, from one file or a folder of part files.  Repeated
+deliveries are dropped by request_id however late or out of order they arrive, so no
+request is lost; the ids seen are kept in RocksDB, on disk rather than in memory.  Each micro-batch
 is validated, scored and written by `foreachBatch` into a folder named after its batch
 id with overwrite, so a batch replayed after a failure replaces its own output: the
 sink is exactly-once, rows are never retracted, and the checkpoint lets a stopped job
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,21 +23,18 @@ from orderlens.operators.requests import validate_requests
 from orderlens.session import artifact_dir
 from orderlens.sources.schemas import TABLE_SCHEMAS
 
-DEDUP_HORIZON = "3 days"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def request_stream(spark: SparkSession, source_dir: str, file_glob: str = "score_requests*.parquet",
-                   files_per_batch: int = 1) -> DataFrame:
-    """Score requests of `source_dir` as a stream, one file per micro-batch, in file order."""
-    return (spark.readStream.schema(TABLE_SCHEMAS["score_requests"])
-            .option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def request_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """Score requests of `source_dir` as a stream; each score_requests*.parquet may be a file or a folder of parts."""
+    return (spark.readStream.schema(TABLE_SCHEMAS["score_requests"]).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{source_dir}/score_requests*.parquet"))
 
 
 def _run(stream: DataFrame, endpoint: str, score: Callable[[DataFrame], DataFrame], out_dir: str) -> None:
-    deduped = (stream.where(F.col("endpoint") == endpoint)
-               .withWatermark("received_at", DEDUP_HORIZON)
-               .dropDuplicatesWithinWatermark(["request_id"]))
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    deduped = stream.where(F.col("endpoint") == endpoint).dropDuplicates(["request_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         checked = validate_requests(batch).persist()
@@ -54,7 +52,10 @@ def _run(stream: DataFrame, endpoint: str, score: Callable[[DataFrame], DataFram
 def _read(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(f"{out_dir}/decisions").drop("batch")
-    except Exception:  # no batch has produced output yet
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # no batch has produced output yet
         return spark.createDataFrame([], schema)
 
 
@@ -76,8 +77,7 @@ def stream_credit_decisions(spark: SparkSession, data_dir: str, out_dir: str | N
         model_dir = train_approval_service(spark, data_dir, f"{target}/model")
     model = PipelineModel.load(model_dir)
     src = source_dir or data_dir
-    glob = "score_requests*.parquet"
-    _run(request_stream(spark, src, glob), "credit", lambda valid: approval_decisions(model, valid), target)
+    _run(request_stream(spark, src), "credit", lambda valid: approval_decisions(model, valid), target)
     return _read(spark, target, CREDIT_SCHEMA).select("request_id", "prediction", "age", "income",
                                                       "credit_score", "has_default")
 

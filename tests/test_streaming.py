@@ -32,13 +32,13 @@ def test_hiring_stream_resumes_and_matches_batch(spark, scratch_dir):
     os.makedirs(folder, exist_ok=True)
     paths = _chunks(spark, d, folder, 3)
     import shutil
-    for a, b in paths[:2]:
+    for a, b in reversed(paths[1:]):  # the newest requests arrive first
         shutil.copyfile(a, b)
     out = os.path.join(folder, "out")
     first = S.stream_hiring_decisions(spark, d, out_dir=out, source_dir=os.path.join(folder, "src")).count()
-    shutil.copyfile(*paths[2])
+    shutil.copyfile(*paths[0])
     # a repeated delivery of an already processed file arrives as a new file
-    shutil.copyfile(paths[0][0], os.path.join(folder, "src", "score_requests_900.parquet"))
+    shutil.copyfile(paths[1][0], os.path.join(folder, "src", "score_requests_900.parquet"))
     got = S.stream_hiring_decisions(spark, d, out_dir=out, source_dir=os.path.join(folder, "src"))
     rows = got.collect()
     assert first <= len(rows)
@@ -55,3 +55,19 @@ def test_credit_stream_matches_batch(spark, scratch_dir):
     got = S.stream_credit_decisions(spark, d, out_dir=os.path.join(folder, "out"),
                                     model_dir=os.path.join(folder, "svc", "model")).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_stream_reads_a_folder_of_parts_newest_first(spark, scratch_dir):
+    d, folder = sf_dir("sf0.01"), os.path.join(scratch_dir, "parts")
+    requests = spark.read.parquet(f"{d}/score_requests.parquet")
+    requests.repartitionByRange(6, F.desc("received_at")).write.parquet(f"{folder}/score_requests.parquet")
+    got = [r["request_id"] for b in [S.request_stream(spark, folder, files_per_batch=1)] for r in _drain(b, folder)]
+    assert sorted(got) == sorted(r["request_id"] for r in requests.where("endpoint = 'hiring'").select("request_id").distinct().collect())
+
+
+def _drain(stream, folder):
+    """Every request that the stream passes on for scoring, valid or not."""
+    S._run(stream, "hiring", lambda valid: valid.select("request_id"), f"{folder}/out")
+    spark = stream.sparkSession
+    return (spark.read.parquet(f"{folder}/out/decisions").select("request_id")
+            .union(spark.read.parquet(f"{folder}/out/quarantine").select("request_id")).collect())

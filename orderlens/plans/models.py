@@ -30,10 +30,9 @@ CREDIT_FEATURES = ["age", "income", "credit_score", "has_default"]
 HOUSE_FEATURES = ["area", "rooms", "building_age", "location_score"]
 TREE_DEPTH = 30
 TREE_BINS = 1024
-# Forest trees: 10 levels hold about a thousand leaves each; 64 candidate thresholds per
-# feature and a 1 GB histogram budget keep each level to one pass over the data.
-FOREST_DEPTH = 10
-FOREST_BINS = 64
+# Forest trees grow until their leaves are pure or 20 levels deep (a million leaves).
+FOREST_DEPTH = 20
+FOREST_BINS = 256
 
 
 def _applications(spark, data_dir) -> DataFrame:
@@ -200,7 +199,6 @@ SVM_FEATURES = ["income", "debt"]
 
 
 SVM_MAX_ITER = 100
-_SVM_FITS: dict = {}
 
 
 def fit_linear_svm(df: DataFrame, features: list[str], label: str, c: float = 1.0, max_iter: int = SVM_MAX_ITER):
@@ -217,12 +215,9 @@ def fit_linear_svm(df: DataFrame, features: list[str], label: str, c: float = 1.
 
 
 def _risk_svm(spark, data_dir):
-    """The linear risk classifier on scaled income and debt, fitted once per session and folder."""
-    key = (spark.sparkContext.applicationId, str(data_dir))
-    x, sc = _scaled_credit(spark, data_dir)
-    if key not in _SVM_FITS:
-        _SVM_FITS[key] = fit_linear_svm(x, SVM_FEATURES, "risky")
-    return x, _SVM_FITS[key]
+    """The scaled applications and the linear risk classifier fitted on them."""
+    x, _ = _scaled_credit(spark, data_dir)
+    return x, fit_linear_svm(x, SVM_FEATURES, "risky")
 
 
 def _scaled_credit(spark, data_dir):
@@ -265,13 +260,15 @@ def decision_surface(spark: SparkSession, data_dir: str, size: int = 30) -> Data
     return g.withColumn("margin", _margin(wi, wd, b, "income_scaled", "debt_scaled"))
 
 
-def credit_risk_svm(spark: SparkSession, data_dir: str, landmarks: int = 32) -> DataFrame:
+def credit_risk_svm(spark: SparkSession, data_dir: str, landmarks: int = 64, out_dir: str | None = None) -> DataFrame:
     """Sigmoid-kernel SVM on scaled income and debt, approximated by kernel features.
 
     Each row's features are tanh(gamma x . l) against `landmarks` training rows (the
     smallest split hashes, a fixed-size broadcast), gamma = 1 / (2 x variance of the
     scaled training values); a linear soft-margin SVM with C = 1 is fitted on them.
+    Writes the test accuracy.
     """
+    target = out_dir or artifact_dir(spark, "credit_risk_svm")
     a = _applications(spark, data_dir).withColumn("_test", is_test(F.col("application_id")))
     train = a.where(~F.col("_test"))
     sc = StandardScale.fit(train, SVM_FEATURES)
@@ -287,4 +284,7 @@ def credit_risk_svm(spark: SparkSession, data_dir: str, landmarks: int = 32) ->
     names = [f"k{i}" for i in range(len(marks))]
     w, b = fit_linear_svm(kx.where(~F.col("_test")), names, "risky")
     margin = sum((F.lit(wi) * F.col(n) for wi, n in zip(w, names)), F.lit(b))
-    return kx.where(F.col("_test")).select("application_id", "risky", (margin > 0).cast("int").alias("predicted"))
+    out = kx.where(F.col("_test")).select("application_id", "risky", (margin > 0).cast("int").alias("predicted"))
+    out.agg(F.avg((F.col("risky") == F.col("predicted")).cast("double")).alias("accuracy")).write.mode(
+        "overwrite").json(f"{target}/test_accuracy")
+    return out

@@ -23,7 +23,13 @@ _FITS: dict = {}
 
 
 def _cache_key(spark, data_dir, name):
-    return (spark.sparkContext.applicationId, str(data_dir), name)
+    """Names the fit by its session and by the names, sizes and times of the order tables' files."""
+    files = []
+    for t in ("order_headers", "order_details", "products", "categories", "customers"):
+        own = spark.read.parquet(f"{data_dir}/{t}.parquet").select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        files.append(own.agg(F.bit_xor(F.xxhash64(*own.columns))).first()[0])
+    return (spark.sparkContext.applicationId, name, *files)
 
 
 def _save_scaler(spark, scaler: Scaler, names, path):
@@ -77,8 +83,11 @@ def reorder_prediction(spark: SparkSession, data_dir: str, out_dir: str | None =
     test = rows.where(F.col("role") == 2).select("customer_id", "will_order_again", "x")
     scored = test.mapInPandas(score_fn(REORDER_SPEC, fit.params, fit.scalers, 3, ["customer_id", "will_order_again"]),
                               "customer_id string, will_order_again int, p array<double>")
-    out = scored.select("customer_id", "will_order_again", F.col("p")[0].alias("probability"),
-                        (F.col("p")[0] > 0.5).cast("int").alias("predicted"))
+    # The network saw both classes at equal weight; their real shares turn its output back into a probability.
+    yes, no = (F.col("p")[0] * counts.get(1, 0)), (1 - F.col("p")[0]) * counts.get(0, 0)
+    probability = yes / (yes + no) if len(counts) == 2 else F.col("p")[0]
+    out = scored.select("customer_id", "will_order_again", probability.alias("probability"),
+                        (probability > 0.5).cast("int").alias("predicted"))
     out.write.mode("overwrite").parquet(f"{target}/predictions")
     res = spark.read.parquet(f"{target}/predictions")
     sc = res.select(F.lit(0).alias("_g"), F.col("will_order_again").alias("y"), F.col("probability").alias("p"),
@@ -149,7 +158,8 @@ def _risk_rows(spark, data_dir) -> DataFrame:
 
 def fit_return_risk(spark: SparkSession, data_dir: str):
     """The return-risk network (64-32-16 ReLU with dropout 0.3 and 0.2, sigmoid, cross-entropy),
-    early-stopped after 5 epochs without a better validation loss; cached per session."""
+    early-stopped after 5 epochs without a better validation loss; kept for the session
+    until the tables change."""
     key = _cache_key(spark, data_dir, "return_risk")
     if key not in _FITS:
         rows = _risk_rows(spark, data_dir)

@@ -152,3 +152,19 @@ def test_credit_risk_svm(spark):
     acc = sum(r["risky"] == r["predicted"] for r in out) / len(out)
     share = max(sum(r["risky"] for r in out), sum(1 - r["risky"] for r in out)) / len(out)
     assert acc >= share - 0.05
+
+
+def test_linear_svm_follows_changed_tables(spark, scratch_dir):
+    folder = f"{scratch_dir}/changed"
+    rows = spark.read.parquet(f"{sf_dir('sf0.001')}/credit_applications.parquet")
+    rows.write.parquet(f"{folder}/credit_applications.parquet")
+    first = J.credit_linear_svm(spark, folder).first()
+    rows.withColumn("debt", 100 - rows["debt"]).write.mode("overwrite").parquet(f"{folder}/credit_applications.parquet")
+    spark.catalog.refreshByPath(folder)
+    assert J.credit_linear_svm(spark, folder).first() != first
+
+
+def test_risk_svm_writes_its_accuracy(spark, scratch_dir):
+    rows = J.credit_risk_svm(spark, sf_dir("sf0.001"), out_dir=f"{scratch_dir}/svm").collect()
+    written = spark.read.json(f"{scratch_dir}/svm/test_accuracy").first()["accuracy"]
+    assert abs(written - sum(r["risky"] == r["predicted"] for r in rows) / len(rows)) < 1e-9

@@ -58,9 +58,8 @@ def deeplift(spec: NetSpec, params, X: np.ndarray, B: np.ndarray) -> np.ndarray:
     return (diff * delta).mean(axis=1)
 
 
-def shap_fn(spec: NetSpec, params, scaler: Scaler, background_raw: np.ndarray, n_in: int, feature_names,
-            id_cols, chunk: int = 256):
-    """mapInPandas function: one row per (id, feature) with `shap_value`."""
+def shap_fn(spec: NetSpec, params, scaler: Scaler, background_raw: np.ndarray, n_in: int, id_cols, chunk: int = 256):
+    """mapInPandas function adding `shap` (array, one attribution per feature) to rows with `x`."""
     payload = pickle.dumps({"spec": spec, "params": params, "scaler": scaler, "bg": background_raw})
 
     def run(it):
@@ -72,8 +71,7 @@ def shap_fn(spec: NetSpec, params, scaler: Scaler, background_raw: np.ndarray, n
             X = st["scaler"].apply(_stack(pdf["x"], n_in))
             parts = [deeplift(st["spec"], st["params"], X[s:s + chunk], B) for s in range(0, len(X), chunk)]
             A = np.concatenate(parts, axis=0)
-            out = pdf[id_cols].loc[pdf.index.repeat(n_in)].reset_index(drop=True)
-            out["feature"] = list(feature_names) * len(pdf)
-            out["shap_value"] = A.reshape(-1)
+            out = pdf[id_cols].copy()
+            out["shap"] = list(A)
             yield out
     return run

@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import date_part_columns, month_on_circle
+from orderlens.functions.columns import date_part_columns, month_on_circle, net_amount
 from orderlens.operators.ranking import exact_quantiles
+from orderlens.sources.tables import OrderTables, unique_details, unique_headers
 
 
 def customer_spend(spend: DataFrame) -> DataFrame:
@@ -54,6 +55,24 @@ def reorder_dataset(spend_totals: DataFrame, label: DataFrame) -> DataFrame:
         "customer_id", "total_orders", "total_spent", "avg_order_value", "will_order_again")
 
 
+def rejected_lines(t: OrderTables) -> DataFrame:
+    """Lines outside the order history: no such order, customer, product or category.
+
+    Lines and headers meet on order_id like in the history; known keys are joined as flags.
+    """
+    def known(table: DataFrame, key: str) -> DataFrame:
+        return table.select(key).where(F.col(key).isNotNull()).distinct().withColumn(f"_{key}", F.lit(True))
+
+    headers = (unique_headers(t, ("order_id", "customer_id")).join(known(t.customers, "customer_id"), "customer_id", "left")
+               .withColumn("_order_id", F.lit(True)))
+    products = (t.products.select("product_id", "category_id").join(known(t.categories, "category_id"), "category_id", "left")
+                .select("product_id", "_category_id", F.lit(True).alias("_product_id")))
+    reason = F.coalesce(*(F.when(F.col(f"_{c}_id").isNull(), F.lit(f"missing_{c}")) for c in ("order", "customer", "product", "category")))
+    return (unique_details(t).join(headers, "order_id", "left").join(products, "product_id", "left")
+            .withColumn("reason", reason).where("reason is not null")
+            .select("order_id", "line_no", "product_id", "customer_id", "reason", net_amount().alias("total_amount")))
+
+
 def customer_category_summary(hist: DataFrame) -> DataFrame:
     """Per (customer, category): distinct orders, net spend, last order date, names."""
     return hist.groupBy("customer_id", "category_id").agg(

@@ -154,7 +154,11 @@ def _assign(points: DataFrame, centers: list[tuple[float, float]], x: str, y: st
 
 def lloyd_fixed_point(points: DataFrame, centers: list[tuple[float, float]], x: str, y: str,
                       max_rounds: int = 200) -> list[tuple[float, float]]:
-    """Lloyd rounds until assignments and means agree; centres ordered by (y, x) each round."""
+    """Lloyd rounds until assignments and means agree; centres ordered by (y, x) each round.
+
+    Means agree within 1e-9 of their size, which the order of summation can't disturb.
+    Raises an error if they have not settled after `max_rounds`.
+    """
     for _ in range(max_rounds):
         centers = sorted(centers, key=lambda c: (c[1], c[0]))
         rows = points.withColumn("_c", _assign(points, centers, x, y)).groupBy("_c").agg(
@@ -162,11 +166,11 @@ def lloyd_fixed_point(points: DataFrame, centers: list[tuple[float, float]], x:
         new = [(r["cx"], r["cy"]) for r in sorted(rows, key=lambda r: r["_c"])]
         new = sorted(new, key=lambda c: (c[1], c[0]))
         if len(new) == len(centers) and all(
-                math.isclose(a[0], b[0], rel_tol=1e-12, abs_tol=1e-12) and
-                math.isclose(a[1], b[1], rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(new, centers)):
+                math.isclose(a[0], b[0], rel_tol=1e-9, abs_tol=1e-9) and
+                math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(new, centers)):
             return new
         centers = new
-    return centers
+    raise RuntimeError(f"k-means centres have not settled after {max_rounds} rounds")
 
 
 def spending_kmeans(spark: SparkSession, data_dir: str, k: int = 4, out_dir: str | None = None) -> DataFrame:

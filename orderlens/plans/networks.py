@@ -12,7 +12,8 @@ from orderlens.functions.columns import is_test, split_hash
 from orderlens.operators import metrics as M
 from orderlens.operators import orders as O
 from orderlens.operators.explain import shap_fn
-from orderlens.operators.network import NetSpec, Scaler, params_table, score_fn, train_networks
+from orderlens.operators.network import (NetSpec, Scaler, load_network, params_table, score_fn,
+                                         train_networks)
 from orderlens.operators.prep import StandardScale
 from orderlens.operators.ranking import running_totals, split_roles, text_bucket
 from orderlens.plans.orders import _matrix
@@ -21,6 +22,9 @@ from orderlens.sources.tables import OrderTables, read_table, risk_lines, spend_
 
 _FITS: dict = {}
 
+#: The most labelled rows, chosen by hash, that a classifier learns from.
+MAX_LABELLED = 1 << 16
+
 
 def _cache_key(spark, data_dir, name):
     """Names the fit by its session and by the names, sizes and times of the order tables' files."""
@@ -38,6 +42,11 @@ def _save_scaler(spark, scaler: Scaler, names, path):
                           "feature string, fill double, mean double, scale double").write.mode("overwrite").parquet(path)
 
 
+def _load_scaler(spark, names, path) -> Scaler:
+    own = {r["feature"]: r for r in spark.read.parquet(path).collect()}
+    return Scaler(*(np.array([own[n][c] for n in names]) for c in ("fill", "mean", "scale")))
+
+
 def _hash_bucket(h):
     return F.shiftright(h, 50)
 
@@ -77,7 +86,7 @@ def reorder_prediction(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.array(F.col("role")).alias("_r"), F.array(weight).alias("w"),
         F.xxhash64("customer_id").alias("_part"), h.alias("_key"))
     fit = train_networks(rows.withColumnRenamed("role", "_role").withColumnRenamed("_r", "role"), REORDER_SPEC,
-                         len(REORDER_FEATURES), 1, epochs, sync_every=sync_every)
+                         len(REORDER_FEATURES), 1, epochs, sync_every=sync_every, max_rows=MAX_LABELLED)
     params_table(spark, fit.params[0]).write.mode("overwrite").parquet(f"{target}/model")
     _save_scaler(spark, fit.scalers[0], REORDER_FEATURES, f"{target}/scaler")
     test = rows.where(F.col("role") == 2).select("customer_id", "will_order_again", "x")
@@ -106,9 +115,9 @@ def house_price_network(spark: SparkSession, data_dir: str, out_dir: str | None
                         sync_every: int = 25) -> DataFrame:
     """One-hidden-layer (10 ReLU) regression network with scaled inputs and target.
 
-    Predictions are mapped back to price units.  Partitions synchronise every
-    `sync_every` epochs (one Spark job each); with one partition this is plain
-    mini-batch Adam.  Saves the weights with both scalers.
+    Predictions are mapped back to price units.  Learns from all rows; their parts
+    synchronise every `sync_every` epochs (one Spark job each), and with one part this is
+    plain mini-batch Adam.  Saves the weights with both scalers.
     """
     target = out_dir or artifact_dir(spark, "house_price_network")
     h = read_table(spark, data_dir, "house_sales").withColumn("_test", is_test(F.col("sale_id")))
@@ -141,6 +150,10 @@ RISK_EPOCHS, RISK_PATIENCE = 50, 5
 
 
 def _risk_rows(spark, data_dir) -> DataFrame:
+    """All risk lines with inputs, label and split role, kept for the session until the tables change."""
+    cache = _cache_key(spark, data_dir, "risk_rows")
+    if cache in _FITS:
+        return _FITS[cache]
     t = OrderTables.load(spark, data_dir)
     risk = risk_lines(t)
     lwp = O.lines_with_profile(risk, O.customer_discount_profile(risk))
@@ -149,11 +162,12 @@ def _risk_rows(spark, data_dir) -> DataFrame:
     key = F.concat_ws(":", F.col("order_id").cast("string"), F.col("line_no").cast("string"))
     df = df.withColumn("_kt", key).withColumn("_h", split_hash(key))
     roles = split_roles(df, key, [F.col("_h"), F.col("_kt")], _hash_bucket(F.col("_h")), is_test(key))
-    return roles.select(
+    _FITS[cache] = roles.select(
         "order_id", "line_no", "return_risk", "role",
         F.array(*[F.col(c).cast("double") for c in RISK_FEATURES]).alias("x"),
         F.array(F.col("return_risk").cast("double")).alias("y"), F.array(F.col("role")).alias("_r"),
         F.array(F.lit(1.0)).alias("w"), F.xxhash64("_kt").alias("_part"), F.col("_h").alias("_key")).checkpoint()
+    return _FITS[cache]
 
 
 def fit_return_risk(spark: SparkSession, data_dir: str):
@@ -164,7 +178,7 @@ def fit_return_risk(spark: SparkSession, data_dir: str):
     if key not in _FITS:
         rows = _risk_rows(spark, data_dir)
         fit = train_networks(rows.withColumnRenamed("role", "_role").withColumnRenamed("_r", "role"), RISK_SPEC,
-                             len(RISK_FEATURES), 1, RISK_EPOCHS, patience=RISK_PATIENCE)
+                             len(RISK_FEATURES), 1, RISK_EPOCHS, patience=RISK_PATIENCE, max_rows=MAX_LABELLED)
         test = rows.where(F.col("role") == 2).select("order_id", "line_no", "return_risk", "x")
         scored = test.mapInPandas(score_fn(RISK_SPEC, fit.params, fit.scalers, len(RISK_FEATURES),
                                            ["order_id", "line_no", "return_risk", "x"]),
@@ -175,11 +189,14 @@ def fit_return_risk(spark: SparkSession, data_dir: str):
               .limit(100).select("x").collect()]
         if not bg:
             bg = [r["x"] for r in scored.orderBy("order_id", "line_no").limit(100).select("x").collect()]
-        bg = np.array([[np.nan if v is None else v for v in row] for row in bg], dtype=float)
-        _FITS[key] = (fit, scored, bg)
+        _FITS[key] = (fit, scored, _matrix_of(bg))
     return _FITS[key]
 
 
+def _matrix_of(rows) -> np.ndarray:
+    return np.array([[np.nan if v is None else v for v in row] for row in rows], dtype=float)
+
+
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-epoch loss and accuracy on training and validation rows of the return-risk network."""
     fit, _, _ = fit_return_risk(spark, data_dir)
@@ -190,12 +207,18 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "val_accuracy double, best_epoch boolean")
 
 
+def _attributed(lines: DataFrame, fit, background: np.ndarray) -> DataFrame:
+    """order_id, line_no, probability and `shap`, an array of (feature, shap_value), of scored lines."""
+    ids = ["order_id", "line_no", "probability"]
+    fn = shap_fn(RISK_SPEC, fit.params[0], fit.scalers[0], background, len(RISK_FEATURES), ids)
+    named = F.zip_with(F.array(*map(F.lit, RISK_FEATURES)), "shap", lambda f, v: F.struct(f.alias("feature"), v.alias("shap_value")))
+    return lines.select(*ids, "x").mapInPandas(
+        fn, "order_id long, line_no int, probability double, shap array<double>").select(*ids, named.alias("shap"))
+
+
 def _shap(spark, data_dir) -> DataFrame:
     fit, scored, bg = fit_return_risk(spark, data_dir)
-    fn = shap_fn(RISK_SPEC, fit.params[0], fit.scalers[0], bg, len(RISK_FEATURES), RISK_FEATURES,
-                 ["order_id", "line_no"])
-    return scored.select("order_id", "line_no", "x").mapInPandas(
-        fn, "order_id long, line_no int, feature string, shap_value double")
+    return _attributed(scored, fit, bg).select("order_id", "line_no", F.inline("shap"))
 
 
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,15 +247,15 @@ def return_risk_explained(spark: SparkSession, data_dir: str, out_dir: str | Non
     Saves the model, the test loss and accuracy, and the attributions of flagged lines.
     """
     target = out_dir or artifact_dir(spark, "return_risk_explained")
-    fit, scored, _ = fit_return_risk(spark, data_dir)
+    fit, scored, bg = fit_return_risk(spark, data_dir)
     params_table(spark, fit.params[0]).write.mode("overwrite").parquet(f"{target}/model")
     _save_scaler(spark, fit.scalers[0], RISK_FEATURES, f"{target}/scaler")
     sc = scored.select(F.lit(0).alias("_g"), F.col("return_risk").alias("y"), F.col("probability").alias("p"),
                        (F.col("probability") > 0.5).cast("int").alias("pred"))
     M.model_loss(sc, ["_g"]).join(M.accuracy(sc, ["_g"]), "_g").drop("_g").write.mode("overwrite").json(
         f"{target}/test_metrics")
-    flagged = scored.where(F.col("probability") > 0.5).select("order_id", "line_no", "probability")
-    attr = _shap(spark, data_dir).join(flagged, ["order_id", "line_no"])
+    attr = _attributed(scored.where(F.col("probability") > 0.5), fit, bg).select(
+        "order_id", "line_no", "probability", F.inline("shap"))
     attr.write.mode("overwrite").parquet(f"{target}/flagged_attributions")
     back = spark.read.parquet(f"{target}/flagged_attributions")
     return back.where(F.abs("shap_value") > 0.01).select(
@@ -251,6 +274,51 @@ CATEGORY_SPEC = NetSpec(hidden=[64, 32, 16], output="sigmoid", loss="bce", dropo
 CATEGORY_EPOCHS, CATEGORY_PATIENCE = 100, 10
 
 
+def _category_fit(spark, data_dir, target, epochs=CATEGORY_EPOCHS):
+    """Pairs with inputs and roles, their categories and one fitted network for each, saved under `target`.
+
+    The fit is kept for the session until the tables change.
+    """
+    cache = (*_cache_key(spark, data_dir, "categories"), epochs)
+    if cache not in _FITS:
+        t = OrderTables.load(spark, data_dir)
+        ids = O.category_ids(t.categories)
+        mat = _matrix(t)
+        key = F.concat_ws(":", F.col("customer_id"), F.col("category_id").cast("string"))
+        mat = mat.withColumn("_kt", key).withColumn("_h", split_hash(key)).checkpoint()
+        present = sorted(r[0] for r in mat.select("category_id").distinct().collect())
+        cats = [c for c in ids if c in present]
+        long = mat.select("customer_id", "category_id", "_kt", "_h",
+                          F.explode(F.array(*[F.lit(c) for c in cats])).alias("_tgt"))
+        long = long.withColumn("_y", (F.col("category_id") == F.col("_tgt")).cast("int"))
+        ranked = running_totals(long.withColumn("_hb", _hash_bucket(F.col("_h"))), ["_tgt", "_y"], "_hb",
+                                [F.col("_h"), F.col("_kt")], {"_rk": F.lit(1).cast("long")}, group_totals=True)
+        ranked = ranked.withColumn("_test", F.col("_rk") <= F.ceil(F.col("_rk_total") * F.lit(0.2)))
+        tr = ranked.where(~F.col("_test"))
+        tr = running_totals(tr, ["_tgt"], "_hb", [F.col("_h"), F.col("_kt")], {"_vp": F.lit(1).cast("long")},
+                            group_totals=True)
+        tr = tr.withColumn("_role", F.when(F.col("_vp") <= F.floor(F.col("_vp_total") * F.lit(0.8) + F.lit(1e-9)),
+                                           F.lit(0)).otherwise(F.lit(1)))
+        roles = tr.select("_kt", "_tgt", "_role").unionByName(
+            ranked.where(F.col("_test")).select("_kt", "_tgt", F.lit(2).alias("_role")))
+        per = roles.groupBy("_kt").agg(F.map_from_entries(F.collect_list(F.struct("_tgt", "_role"))).alias("_rm"))
+        rows = mat.join(per, "_kt").select(
+            "customer_id", "category_id", "_kt",
+            F.array(*[F.col(c).cast("double") for c in CATEGORY_FEATURES]).alias("x"),
+            F.array(*[(F.col("category_id") == F.lit(c)).cast("double") for c in cats]).alias("y"),
+            F.array(*[F.col("_rm")[F.lit(c)] for c in cats]).alias("role"),
+            F.array(*[F.lit(1.0) for _ in cats]).alias("w"),
+            F.xxhash64("_kt").alias("_part"), F.col("_h").alias("_key")).checkpoint()
+        fit = train_networks(rows, CATEGORY_SPEC, len(CATEGORY_FEATURES), len(cats), epochs, patience=CATEGORY_PATIENCE,
+                                 max_rows=MAX_LABELLED)
+        _FITS[cache] = rows, cats, fit
+    rows, cats, fit = _FITS[cache]
+    for k, c in enumerate(cats):
+        params_table(spark, fit.params[k], model=c).write.mode("overwrite").parquet(f"{target}/models/category={c}")
+        _save_scaler(spark, fit.scalers[k], CATEGORY_FEATURES, f"{target}/scalers/category={c}")
+    return rows, cats, fit
+
+
 def category_propensity(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         epochs: int = CATEGORY_EPOCHS) -> DataFrame:
     """One binary network per category on the 20 pair features, all trained in one pass.
@@ -260,38 +328,8 @@ def category_propensity(spark: SparkSession, data_dir: str, out_dir: str | None
     after 10 epochs.  Writes per-category models, reports, confusion counts and curves.
     """
     target = out_dir or artifact_dir(spark, "category_propensity")
-    t = OrderTables.load(spark, data_dir)
-    ids = O.category_ids(t.categories)
-    mat = _matrix(t)
-    key = F.concat_ws(":", F.col("customer_id"), F.col("category_id").cast("string"))
-    mat = mat.withColumn("_kt", key).withColumn("_h", split_hash(key)).checkpoint()
-    present = sorted(r[0] for r in mat.select("category_id").distinct().collect())
-    cats = [c for c in ids if c in present]
-    long = mat.select("customer_id", "category_id", "_kt", "_h",
-                      F.explode(F.array(*[F.lit(c) for c in cats])).alias("_tgt"))
-    long = long.withColumn("_y", (F.col("category_id") == F.col("_tgt")).cast("int"))
-    ranked = running_totals(long.withColumn("_hb", _hash_bucket(F.col("_h"))), ["_tgt", "_y"], "_hb",
-                            [F.col("_h"), F.col("_kt")], {"_rk": F.lit(1).cast("long")}, group_totals=True)
-    ranked = ranked.withColumn("_test", F.col("_rk") <= F.ceil(F.col("_rk_total") * F.lit(0.2)))
-    tr = ranked.where(~F.col("_test"))
-    tr = running_totals(tr, ["_tgt"], "_hb", [F.col("_h"), F.col("_kt")], {"_vp": F.lit(1).cast("long")},
-                        group_totals=True)
-    tr = tr.withColumn("_role", F.when(F.col("_vp") <= F.floor(F.col("_vp_total") * F.lit(0.8) + F.lit(1e-9)),
-                                       F.lit(0)).otherwise(F.lit(1)))
-    roles = tr.select("_kt", "_tgt", "_role").unionByName(
-        ranked.where(F.col("_test")).select("_kt", "_tgt", F.lit(2).alias("_role")))
-    per = roles.groupBy("_kt").agg(F.map_from_entries(F.collect_list(F.struct("_tgt", "_role"))).alias("_rm"))
-    rows = mat.join(per, "_kt").select(
-        "customer_id", "category_id", "_kt",
-        F.array(*[F.col(c).cast("double") for c in CATEGORY_FEATURES]).alias("x"),
-        F.array(*[(F.col("category_id") == F.lit(c)).cast("double") for c in cats]).alias("y"),
-        F.array(*[F.col("_rm")[F.lit(c)] for c in cats]).alias("role"),
-        F.array(*[F.lit(1.0) for _ in cats]).alias("w"),
-        F.xxhash64("_kt").alias("_part"), F.col("_h").alias("_key")).checkpoint()
-    fit = train_networks(rows, CATEGORY_SPEC, len(CATEGORY_FEATURES), len(cats), epochs, patience=CATEGORY_PATIENCE)
-    for k, c in enumerate(cats):
-        params_table(spark, fit.params[k], model=c).write.mode("overwrite").parquet(f"{target}/models/category={c}")
-        _save_scaler(spark, fit.scalers[k], CATEGORY_FEATURES, f"{target}/scalers/category={c}")
+    rows, cats, fit = _category_fit(spark, data_dir, target, epochs)
+    categories = read_table(spark, data_dir, "categories")
     scored = rows.mapInPandas(score_fn(CATEGORY_SPEC, fit.params, fit.scalers, len(CATEGORY_FEATURES),
                                        ["customer_id", "category_id", "y", "role"]),
                               "customer_id string, category_id int, y array<double>, role array<int>, "
@@ -312,7 +350,7 @@ def category_propensity(spark: SparkSession, data_dir: str, out_dir: str | None
                                                         "positives")
     acc = M.accuracy(test, ["category_id"]).select("category_id", "accuracy")
     auc = M.roc_auc(test, ["category_id"])
-    names = t.categories.select("category_id", "category_name")
+    names = categories.select("category_id", "category_name")
     out = (bal.join(acc, "category_id").join(rep, "category_id").join(auc, "category_id")
            .join(F.broadcast(names), "category_id")
            .select("category_id", "category_name", "test_rows", "positives", "accuracy", "precision_1", "recall_1",
@@ -334,3 +372,36 @@ def risk_line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("test"))
     return scored.select("order_id", "line_no", "return_risk", part.alias("part"),
                          F.col("p")[0].alias("probability"))
+
+
+def category_pair_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every purchased customer-category pair scored by every category's saved network: the
+    base of targeting lists.  is_test marks the rows held out from that network."""
+    target = out_dir or artifact_dir(spark, "category_pair_scores")
+    rows, cats, _ = _category_fit(spark, data_dir, target)
+    params = [load_network(spark.read.parquet(f"{target}/models/category={c}"), CATEGORY_SPEC, len(CATEGORY_FEATURES)) for c in cats]
+    scalers = [_load_scaler(spark, CATEGORY_FEATURES, f"{target}/scalers/category={c}") for c in cats]
+    scored = rows.mapInPandas(score_fn(CATEGORY_SPEC, params, scalers, len(CATEGORY_FEATURES), ["customer_id", "category_id", "role"]),
+                              "customer_id string, category_id int, role array<int>, p array<double>")
+    each = F.zip_with("role", "p", lambda r, p: F.struct((r == 2).alias("is_test"), p.alias("probability")))
+    return scored.select("customer_id", "category_id", F.posexplode(each).alias("_k", "_v")).select(
+        "customer_id", "category_id", F.get(F.array(*map(F.lit, cats)), F.col("_k")).alias("target_category_id"), "_v.*")
+
+
+def risk_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three strongest reasons for every order line that the return-risk network flags."""
+    fit, tested, bg = fit_return_risk(spark, data_dir)
+    ids = ["order_id", "line_no"]
+    scored = _risk_rows(spark, data_dir).select(*ids, "x").mapInPandas(
+        score_fn(RISK_SPEC, fit.params, fit.scalers, len(RISK_FEATURES), [*ids, "x"]),
+        "order_id long, line_no int, x array<double>, p array<double>")
+    flagged = scored.select(*ids, "x", F.col("p")[0].alias("probability")).where("probability > 0.5").checkpoint()
+    if tested.where("probability > 0.5").isEmpty():
+        first = flagged.orderBy(*ids).limit(100).select("x").collect()
+        bg = _matrix_of([r["x"] for r in first]) if first else bg
+    by_size = F.transform("shap", lambda s: F.struct((-F.abs(s["shap_value"])).alias("size"), s["feature"].alias("feature"),
+                                                     s["shap_value"].alias("contribution")))
+    top = F.slice(F.array_sort(by_size), 1, 3)
+    return _attributed(flagged, fit, bg).select(*ids, "probability", F.posexplode(top).alias("_at", "_r")).select(
+        *ids, "probability", (F.col("_at") + 1).alias("reason_rank"), "_r.feature", "_r.contribution",
+        F.when(F.col("_r.contribution") > 0, F.lit("raises")).otherwise(F.lit("lowers")).alias("direction"))

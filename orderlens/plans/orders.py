@@ -31,6 +31,12 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return h.select(*[c for c in HISTORY_COLUMNS if c != "total_amount"], F.col("net").alias("total_amount"))
 
 
+def rejected_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines that the order history leaves out, with the first reason that applies and
+    the line's net amount, so that totals can be reconciled."""
+    return O.rejected_lines(_t(spark, data_dir))
+
+
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk lines with price, quantity, discount, customer, date, category and company."""
     r = risk_lines(_t(spark, data_dir))
@@ -217,7 +223,8 @@ def latest_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matrix(t: OrderTables) -> DataFrame:
-    hist = history_lines(t)
+    # Four feature sets start from these lines: written once, narrow, instead of joined four times.
+    hist = history_lines(t).select("customer_id", "category_id", "order_id", "line_no", "order_date", "net").checkpoint()
     return W.category_feature_matrix(O.customer_category_pairs(hist), O.customer_features(hist),
                                      O.customer_category_features(hist), W.latest_per_customer(hist))
 

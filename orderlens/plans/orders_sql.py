@@ -25,6 +25,20 @@ ORDER_HISTORY_SQL = "WITH " + _LINES + """
 SELECT customer_id, company_name, order_id, line_no, order_date, category_id, category_name, net AS total_amount
 FROM hist"""
 
+REJECTED_ORDER_LINES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_details),
+h AS (SELECT DISTINCT order_id, customer_id FROM order_headers),
+judged AS (
+  SELECT d.order_id, d.line_no, d.product_id, h.customer_id,
+         CASE WHEN h.order_id IS NULL THEN 'missing_order'
+              WHEN NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = h.customer_id) THEN 'missing_customer'
+              WHEN p.product_id IS NULL THEN 'missing_product'
+              WHEN NOT EXISTS (SELECT 1 FROM categories k WHERE k.category_id = p.category_id) THEN 'missing_category'
+         END AS reason,
+         CAST(d.unit_price * d.quantity AS DOUBLE) * (1.0 - CAST(d.discount AS DOUBLE)) AS total_amount
+  FROM d LEFT JOIN h ON d.order_id = h.order_id LEFT JOIN products p ON d.product_id = p.product_id)
+SELECT * FROM judged WHERE reason IS NOT NULL"""
+
 ORDER_LINES_SQL = "WITH " + _LINES + """
 SELECT order_id, line_no, product_id, unit_price, quantity, discount, customer_id, order_date, category_id,
        company_name

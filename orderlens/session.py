@@ -44,10 +44,7 @@ def ensure_utc(spark: SparkSession) -> None:
 
 def _shared_root(spark: SparkSession) -> str:
     """A folder every executor can reach: the warehouse location of the session."""
-    wh = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-    if wh.startswith("file:"):
-        wh = wh[len("file:"):]
-    return wh.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -67,16 +64,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def artifact_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
-    """A fresh folder for one run's saved models, reports and quarantine tables.
+    """A fresh folder for one run's saved models, reports and quarantine tables (Spark's writers make it).
 
     `base` wins when given; otherwise the setting `spark.orderlens.artifacts`, and
     failing that the shared warehouse location.
     """
     root = base or spark.conf.get("spark.orderlens.artifacts", None) or f"{_shared_root(spark)}/orderlens_artifacts"
-    path = f"{root.rstrip('/')}/{job}/{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{job}/{uuid.uuid4().hex[:12]}"
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators.explain import deeplift
-from orderlens.operators.network import NetSpec, _grads, init_params, losses, predict
+from orderlens.operators.network import NetSpec, _grads, init_params, losses, predict, train_networks
 from orderlens.plans import networks as J
 from tests.conftest import sf_dir
 
@@ -153,3 +153,47 @@ def test_trainer_equals_local_adam_on_one_partition(spark):
         t = _adam_epoch(spec, params, m, v, t, Xs, y, np.ones(n), r)
     assert all(np.allclose(a, b, atol=1e-10) for a, b in zip(fit.params[0], params))
     assert [h["epoch"] for h in fit.history[0]] == [1, 2, 3]
+
+
+def test_pair_scores_come_from_reloaded_networks(spark, scratch_dir):
+    d, out = sf_dir("sf0.01"), f"{scratch_dir}/pairs"
+    got = J.category_pair_scores(spark, d, out_dir=out).toPandas()
+    rows, cats, fit = J._category_fit(spark, d, f"{scratch_dir}/again")
+    assert len(got) == rows.count() * len(cats)
+    assert not got.duplicated(["customer_id", "category_id", "target_category_id"]).any()
+    assert got["probability"].between(0, 1).all() and got["is_test"].notna().all()
+    before = rows.mapInPandas(J.score_fn(J.CATEGORY_SPEC, fit.params, fit.scalers, len(J.CATEGORY_FEATURES), ["customer_id", "category_id"]),
+                              "customer_id string, category_id int, p array<double>").toPandas()
+    own = got.pivot(index=["customer_id", "category_id"], columns="target_category_id", values="probability")
+    want = before.set_index(["customer_id", "category_id"])["p"].loc[own.index]
+    assert np.allclose(own[cats].to_numpy(), np.stack(want.to_list()), atol=1e-12)
+    hit = (got["category_id"] == got["target_category_id"]).astype(float)
+    share = hit[~got["is_test"]].groupby(got["target_category_id"]).mean()
+    test = got["is_test"]
+    guess = got["target_category_id"].map(share)
+    assert ((got["probability"] - hit)[test] ** 2).mean() < ((guess - hit)[test] ** 2).mean()
+
+
+def test_risk_line_reasons_agree_with_attributions(spark):
+    d = sf_dir("sf0.01")
+    got = J.risk_line_reasons(spark, d).toPandas()
+    lines = got.groupby(["order_id", "line_no"])
+    assert (lines.size() == 3).all() and (lines["reason_rank"].sum() == 6).all()
+    ranked = got.sort_values(["order_id", "line_no", "reason_rank"])
+    falls = ranked["contribution"].abs().groupby([ranked["order_id"], ranked["line_no"]]).diff().dropna()
+    assert (falls <= 0).all()
+    both = J.shap_values(spark, d).toPandas().merge(got, on=["order_id", "line_no", "feature"])
+    assert len(both) and np.allclose(both["shap_value"], both["contribution"], atol=1e-9)
+    flagged = lines.size().reset_index()[["order_id", "line_no"]].assign(flagged=1)
+    risk = J._risk_rows(spark, d).select("order_id", "line_no", "return_risk").toPandas().merge(flagged, "left")
+    assert risk.loc[risk["flagged"] == 1, "return_risk"].mean() >= 0.5
+    assert (risk.loc[risk["return_risk"] == 1, "flagged"] == 1).mean() >= 0.5
+
+
+def test_training_does_not_depend_on_the_placement_of_rows(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(9000, 2))
+    df = spark.createDataFrame([(i, v.tolist(), [float(v.sum() > 0)]) for i, v in enumerate(x)], "_key long, x array<double>, y array<double>")
+    df = df.select("x", "y", F.array(F.lit(0)).alias("role"), F.array(F.lit(1.0)).alias("w"), F.xxhash64("_key").alias("_part"), "_key")
+    fits = [train_networks(df.repartition(n), NetSpec([4]), 2, 1, epochs=2, rows_per_part=2000).params[0] for n in (2, 7)]
+    assert all(np.allclose(a, b, atol=1e-9) for a, b in zip(*fits))

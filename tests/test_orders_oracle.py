@@ -9,6 +9,7 @@ from tests.oracle import assert_same, duck
 
 CASES = [
     (J.order_history, S.ORDER_HISTORY_SQL, ["order_id", "line_no"]),
+    (J.rejected_order_lines, S.REJECTED_ORDER_LINES_SQL, ["order_id", "line_no"]),
     (J.order_lines, S.ORDER_LINES_SQL, ["order_id", "line_no"]),
     (J.customer_spend, S.CUSTOMER_SPEND_SQL, ["customer_id"]),
     (J.recent_order_label, S.RECENT_ORDER_LABEL_SQL, ["customer_id"]),

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,15 +102,19 @@ def fit_linear(rows: list[dict[int, float]], good: np.ndarray, width: int, steps
     return w
 
 
-def quality_scores(docs: DataFrame, sample_rows: int = 20_000, width: int = 4096) -> DataFrame:
-    """doc_id, votes, weak_good (the rules' joint belief), score and predicted (1: good) of every document.
+def text_score(weights: np.ndarray, text: str) -> float:
+    """Probability that the text is good; 0 for a text without words."""
+    if not text.strip():
+        return 0.0
+    return float(1 / (1 + np.exp(-sum(weights[i] * x for i, x in features(text, len(weights)).items()))))
+
+
+def fit_scorer(docs: DataFrame, sample_rows: int = 20_000, width: int = 4096) -> tuple[dict[int, float], np.ndarray]:
+    """The rules' joint belief in each vote pattern of all documents, and the linear scorer's weights.
 
-    The scorer is fitted on about `sample_rows` documents chosen by hash; votes, trust in
-    the rules and scores cover all of them.  Null and empty texts score 0 and are bad.
-    Repeated rows are scored alike; an empty table gives an empty result.
+    The scorer learns from about `sample_rows` documents chosen by hash.
     """
-    spark = docs.sparkSession
-    prepare(spark)
+    prepare(docs.sparkSession)
 
     def vote(batches):
         for b in batches:
@@ -133,11 +138,22 @@ def quality_scores(docs: DataFrame, sample_rows: int = 20_000, width: int = 4096
     if sample.num_rows:
         rows = [dict(zip(c, v)) for c, v in zip(sample.column("column").to_pylist(), sample.column("value").to_pylist())]
         weights = fit_linear(rows, sample.column("good").to_numpy(), width)
+    return belief, weights
+
+
+def quality_scores(docs: DataFrame, **options) -> DataFrame:
+    """doc_id, votes, weak_good (the rules' joint belief), score and predicted (1: good) of every document.
+
+    Votes, trust in the rules and scores cover all documents; `options` are those of
+    `fit_scorer`.  Null and empty texts score 0 and are bad.  Repeated rows are scored
+    alike; an empty table gives an empty result.
+    """
+    belief, weights = fit_scorer(docs, **options)
 
     def rate(batches):
         for b in batches:
             text = b.column("text").to_pylist()
-            score = [1 / (1 + np.exp(-sum(weights[i] * x for i, x in features(t, width).items()))) if t.strip() else 0.0 for t in text]
+            score = [text_score(weights, t) for t in text]
             own = [votes(t) for t in text]
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id"), pa.array(own, pa.int32()), pa.array([belief[v] for v in own], pa.float64()), pa.array(score, pa.float64()),
@@ -147,9 +163,18 @@ def quality_scores(docs: DataFrame, sample_rows: int = 20_000, width: int = 4096
 
 
 def good_documents(docs: DataFrame, **options) -> DataFrame:
-    """docs without the documents that the classifier rejects; columns as in docs."""
-    bad = quality_scores(docs, **options).where("predicted = 0").select(F.col("doc_id").alias("_bad")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_bad")), "left_anti")
+    """docs without the documents that the classifier rejects; columns as in docs.
+
+    Every row is judged by its own text where it lies, so no text is shuffled and rows
+    that share a doc_id don't decide about each other.
+    """
+    _, weights = fit_scorer(docs, **options)
+
+    @F.pandas_udf("boolean")
+    def good(text: pd.Series) -> pd.Series:
+        return pd.Series([text_score(weights, t) >= 0.5 for t in text], dtype=bool)
+
+    return docs.where(good(F.coalesce("text", F.lit(""))))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,8 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes each source up or down to its target weight, in long passages."""
-    return mixed_documents(docs, block=1024)
+    """Takes each source up or down to its target weight, in short passages so that small sources get their share."""
+    return mixed_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-Sources get whole blocks of `block` words by the highest quotients of their targets.
+Sources get whole blocks of `block` words by the highest quotients of their targets, and
+every source with words gets at least one.
 Each source's quota is split over its shards (a few hundred documents each) with the
 source's own divisor, and every shard takes its quota by seeded, evenly spaced selection
 over its documents in hashed order.  Because the selection is a formula, a document's
@@ -80,7 +81,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     rows.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode("utf-8")))
     sizes = [r["words"] for r in rows]
     targets = source_targets(sizes, [weights[i % len(weights)] for i in range(len(rows))], share, most)
-    quotas = sainte_lague(targets, round(sum(targets) / block))
+    quotas = [max(q, int(t > 0)) for q, t in zip(sainte_lague(targets, round(sum(targets) / block)), targets)]
     plan = spark.createDataFrame(
         [(r["source"], s, float(t), q * block / s if s else 0.0, -(-r["n"] // shard_rows))
          for r, s, t, q in zip(rows, sizes, targets, quotas)],

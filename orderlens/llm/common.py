@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.session import checkpoint_dir, ship_package
@@ -27,3 +27,8 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts(docs: DataFrame, *more: str) -> DataFrame:
     """doc_id, text (null: empty) and the named further columns; other columns play no part."""
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *more)
+
+
+def row_key() -> Column:
+    """64-bit hash of a row's doc_id and text: tells documents apart whose ids repeat or are null; equal rows share it."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))

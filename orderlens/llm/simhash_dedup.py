@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import documents, prepare, texts
+from orderlens.llm.common import documents, prepare, row_key, texts
 from orderlens.operators.density import connected_components
 
 
@@ -38,14 +38,14 @@ def fingerprint(text: str, words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
-    """doc_id and fingerprint (the 64 bits as a signed long)."""
+    """doc_id, row (its key) and fingerprint (the 64 bits as a signed long)."""
 
     def run(batches):
         for b in batches:
             marks = np.array([fingerprint(t, words) for t in b.column("text").to_pylist()], "u8").view("i8")
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(marks)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("row"), pa.array(marks)], ["doc_id", "row", "fingerprint"])
 
-    return texts(docs).mapInArrow(run, "doc_id long, fingerprint long")
+    return texts(docs, row_key().alias("row")).mapInArrow(run, "doc_id long, row long, fingerprint long")
 
 
 def flips(bits: int, most: int) -> list[np.ndarray]:
@@ -124,6 +124,19 @@ def near_pairs(marks: DataFrame, distance: int = 4, per_task: int = 1 << 23) ->
             .groupBy("bucket").applyInArrow(link, "a long, b long").distinct())
 
 
+def grouped(marks: DataFrame, distance: int) -> DataFrame:
+    """Each fingerprint with the first document (missing: id is null, doc_id, row) of all that are reachable from it."""
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
+    first = marks.groupBy("fingerprint").agg(F.min(place).alias("first")).checkpoint()
+    links = near_pairs(first.select("fingerprint"), distance).checkpoint()
+    both = links.union(links.select("b", "a")).distinct().toDF("src", "dst").checkpoint()
+    label = connected_components(both.select(F.col("src").alias("_node")).distinct(), both)
+    linked = first.join(label, first["fingerprint"] == label["_node"]).select("fingerprint", "first", "_label")
+    least = linked.groupBy("_label").agg(F.min("first").alias("least"))
+    return (first.join(linked.join(least, "_label").select("fingerprint", "least"), "fingerprint", "left")
+            .select("fingerprint", F.coalesce("least", "first").alias("first")))
+
+
 def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id reachable.
 
@@ -133,22 +146,18 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
     """
     prepare(docs.sparkSession)
     marks = fingerprints(docs, words).checkpoint()
-    first = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
-    links = near_pairs(first.select("fingerprint"), distance)
-    ends = (links.join(first.select(F.col("fingerprint").alias("a"), F.col("first").alias("src")), "a")
-            .join(first.select(F.col("fingerprint").alias("b"), F.col("first").alias("dst")), "b").select("src", "dst"))
-    both = ends.union(ends.select("dst", "src")).distinct().checkpoint()
-    label = connected_components(both.select(F.col("src").alias("_node")).distinct(), both)
-    group = (first.join(label, first["first"] == label["_node"], "left")
-             .select("fingerprint", F.coalesce("_label", "first").alias("component_id")))
-    return marks.join(group, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    return marks.join(grouped(marks, distance), "fingerprint").select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def distinct_documents(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
-    """docs with one document of each near-duplicate group (the smallest doc_id; one row of repeated rows)."""
-    kept = near_duplicates(docs, words, distance).where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept"))).select(*docs.columns).dropDuplicates(["doc_id"])
+    """docs with one document of each near-duplicate group: the smallest doc_id, null ids last.
+
+    Texts decide, not ids: different texts stay even if they share a doc_id or have none.
+    """
+    prepare(docs.sparkSession)
+    kept = grouped(fingerprints(docs, words).checkpoint(), distance).select(F.col("first.row").alias("_row")).distinct()
+    return docs.withColumn("_row", row_key()).join(kept, "_row").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

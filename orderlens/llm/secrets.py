@@ -1,11 +1,11 @@
 """Finds secrets in texts: known formats by pattern, unknown ones by a battery of randomness tests.
 
-Every long run of key characters is tested in its inferred encoding (hex, base 32 or base
-64): chi-squared uniformity over the alphabet, runs of character classes, and serial
-correlation.  Random keys are uniform and uncorrelated and change character class far more
-often than words do.  A span is reported when the first two tests accept randomness and the
-runs test rejects ordinary text at a false-discovery rate controlled within each length
-class.  Everything is made of built-in column functions.
+Every long run of key characters is tested in its inferred encoding (hex, letters, base 32,
+36, 62 or 64): chi-squared uniformity over the alphabet, runs above and below the
+alphabet's median, and serial correlation.  A span is reported when these accept randomness
+and its characters are so much likelier under the encoding than in ordinary text that the
+false-discovery rate stays controlled within each length class.  Everything is made of
+built-in column functions.
 """
 
 from __future__ import annotations
@@ -23,11 +23,15 @@ ACCESS = (r"AKIA[A-Z0-9]{14,}", 0)
 HEX = (r"[0-9a-f]{16,}", 0)
 #: Runs long enough to be tested, and the alphabets they may be written in.
 RUN = (r"[A-Za-z0-9+/_=-]{20,}", 0)
-ALPHABETS = {"[0-9a-f]+|[0-9A-F]+": "0123456789abcdef", "[A-Z2-7]+=*": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-             ".*": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"}
+UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+ALPHABETS = {"[0-9a-f]+|[0-9A-F]+": DIGITS + "abcdef", "[a-z]+": LOWER, "[A-Z]+": UPPER, "[A-Z2-7]+=*": UPPER + "234567",
+             "[a-z0-9]+": LOWER + DIGITS, "[A-Z0-9]+": UPPER + DIGITS, "[A-Za-z]+": UPPER + LOWER, "[A-Za-z0-9]+": UPPER + LOWER + DIGITS,
+             ".*": UPPER + LOWER + DIGITS + "+/"}
 SPAN = "array<struct<start:long,end:long,value:string>>"
 #: Chance that the next character of ordinary text is of another class (letter case, digit, sign).
 CHANGE = 0.12
+#: Per cent of each letter, a to z, in ordinary text.
+LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.3, 0.8, 4.0, 2.4, 6.7, 7.5, 1.9, 0.2, 6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.3, 2.0, 0.2)
 
 
 def find_spans(text: Column, pattern: tuple[str, int]) -> Column:
@@ -47,11 +51,16 @@ def find_spans(text: Column, pattern: tuple[str, int]) -> Column:
     return F.when(F.regexp_like(text, F.lit(regex)), F.aggregate(found, empty, add, lambda done: done["out"])).otherwise(F.array().cast(SPAN))
 
 
+def encoded(value: Column, letters: str) -> Column:
+    """The value in the alphabet's own characters, without padding."""
+    return F.lower(value) if len(letters) == 16 else F.translate(value, "-_=", "+/")
+
+
 def uniform_and_uncorrelated(value: Column, limit: float = 4.0) -> Column:
-    """Whether chi-squared and serial-correlation scores of the inferred encoding lie within `limit` deviations."""
+    """Whether chi-squared, runs and serial-correlation scores of the inferred encoding lie within `limit` deviations."""
     result = F.lit(False)
     for regex, letters in reversed(ALPHABETS.items()):
-        own = F.lower(value) if len(letters) == 16 else F.translate(value, "-_=", "+/")
+        own = encoded(value, letters)
         n, size = F.length(own), len(letters)
         squares = F.aggregate(F.array(*map(F.lit, letters)), F.lit(0.0), lambda a, c: a + F.pow(n - F.length(F.replace(own, c, F.lit(""))), F.lit(2)))
         uniform = (squares * size / n - n - (size - 1)) / math.sqrt(2 * (size - 1))
@@ -59,16 +68,27 @@ def uniform_and_uncorrelated(value: Column, limit: float = 4.0) -> Column:
         place = F.transform(F.split(own, ""), lambda c: F.instr(F.lit(letters), c) - mean)
         products = F.zip_with(F.slice(place, F.lit(1), n - 1), F.slice(place, F.lit(2), n - 1), lambda a, b: a * b)
         serial = F.aggregate(products, F.lit(0.0), lambda a, b: a + b) / spread / F.sqrt(n)
-        result = F.when(F.regexp_like(value, F.lit(f"^(?:{regex})$")), (F.abs(uniform) < limit) & (F.abs(serial) < limit)).otherwise(result)
+        crossings = (2 * F.size(F.filter(products, lambda x: x < 0)) - (n - 1)) / F.sqrt(n - 1)
+        accepted = (F.abs(uniform) < limit) & (F.abs(crossings) < limit) & (F.abs(serial) < limit)
+        result = F.when(F.regexp_like(value, F.lit(f"^(?:{regex})$")), accepted).otherwise(result)
     return result
 
 
-def runs_proof(value: Column) -> Column:
-    """-log10 of (a bound on) the chance that ordinary text changes character class so often."""
-    n = F.length(value) - 1
-    share = (F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+")) - 1) / n
-    part = lambda p, q: F.when(p > 0, p * F.log(p / q)).otherwise(0.0)
-    return F.when(share > CHANGE, n * (part(share, CHANGE) + part(1 - share, 1 - CHANGE)) / math.log(10)).otherwise(0.0)
+def key_proof(value: Column) -> Column:
+    """log10 of how much likelier the value is as a random key of its encoding than as ordinary text.
+
+    Text reaches a proof of t with a chance of at most 10^-t.  In text a character is of the
+    class before it or, rarely, of one of three others, and letters are as frequent as usual.
+    """
+    own = F.translate(value, "=", "")
+    n, size = F.length(own), F.lit(math.log10(64))
+    for regex, letters in reversed(ALPHABETS.items()):
+        size = F.when(F.regexp_like(value, F.lit(f"^(?:{regex})$")), math.log10(len(letters))).otherwise(size)
+    changes = F.regexp_count(own, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+")) - 1
+    chances = F.array(*(F.lit(math.log10(p / sum(LETTERS))) for p in LETTERS), *[F.lit(-1.0)] * 10)
+    of = lambda c: F.coalesce(F.get(chances, F.instr(F.lit(LOWER + DIGITS), c) - 1), F.lit(math.log10(1 / 4)))
+    text = F.aggregate(F.split(F.lower(own), ""), F.lit(0.0), lambda a, c: a + of(c))
+    return F.greatest(-n * size - text - changes * math.log10(CHANGE / 3) - (n - 1 - changes) * math.log10(1 - CHANGE), F.lit(0.0))
 
 
 def secret_spans(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
@@ -85,7 +105,7 @@ def secret_spans(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
         "doc_id", F.transform(F.filter("assign", lambda x: F.length(x["value"]) >= 12), place).alias("assign"),
         F.transform("access", place).alias("access"), F.transform("hex", place).alias("hex"),
         F.transform("runs", lambda x: F.struct(
-            x["start"].alias("start"), x["end"].alias("end"), runs_proof(x["value"]).alias("proof"), F.floor(F.log2(F.length(x["value"]))).alias("size"),
+            x["start"].alias("start"), x["end"].alias("end"), key_proof(x["value"]).alias("proof"), F.floor(F.log2(F.length(x["value"]))).alias("size"),
             uniform_and_uncorrelated(x["value"]).alias("random"))).alias("runs")).checkpoint()
     # False-discovery control within each length class, from counts by rounded proof: a small table at any size.
     tally = (tested.select(F.explode("runs").alias("r")).groupBy("r.size", F.least(F.floor("r.proof"), F.lit(40)).alias("proof")).count().collect())

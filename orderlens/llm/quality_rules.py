@@ -70,17 +70,17 @@ def judged_documents(docs: DataFrame, fence: float = 4.0, least_rows: int = 200,
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     measured = counted.withColumn("base_failed", failed).withColumns(
         {m: F.when(F.col("n_words") > 0, F.expr(e)) for m, (e, _) in MEASURES.items()}).checkpoint()
-    groups = measured.where("not base_failed").groupBy("lang", "source").agg(
+    groups = measured.where("not base_failed and n_words > 0").groupBy("lang", "source").agg(
         F.count("*").alias("rows"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)).checkpoint()
     merged = [F.sum("rows").alias("rows"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)]
 
-    def quartiles(sketches: DataFrame, name: str) -> DataFrame:
+    def quartiles(sketches: DataFrame, name: str, least: int = least_rows) -> DataFrame:
         ends = F.struct(*(F.kll_sketch_get_quantile_double(m, F.array(F.lit(0.25), F.lit(0.75))).alias(m) for m in MEASURES))
-        return sketches.select(*(c for c in ("lang", "source") if c in sketches.columns), F.when(F.col("rows") >= least_rows, ends).alias(name))
+        return sketches.select(*(c for c in ("lang", "source") if c in sketches.columns), F.when(F.col("rows") >= least, ends).alias(name))
 
     own, language = quartiles(groups, "own"), quartiles(groups.groupBy("lang").agg(*merged), "language")
-    whole = quartiles(groups.agg(*merged).withColumn("rows", F.lit(least_rows)), "ends").first()["ends"]
-    rest = F.struct(*(F.lit(whole[m]).cast("array<double>").alias(m) for m in MEASURES))
+    whole = quartiles(groups.agg(*merged), "ends", 1).first()["ends"]
+    rest = F.struct(*(F.lit(whole and whole[m]).cast("array<double>").alias(m) for m in MEASURES))
     same = lambda a, b, *names: [a[n].eqNullSafe(b[n]) for n in names]
     limits = (own.join(language, same(own, language, "lang"), "left").drop(language["lang"])
               .select("lang", "source", F.coalesce("own", "language", rest).alias("ends")))

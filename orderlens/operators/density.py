@@ -1,11 +1,11 @@
 """Density segmentation: the k-distance curve, its knee, and DBSCAN.
 
 * The knee walk is restated as column logic over the curve: each position learns the
-  nearest local maximum and minimum at or above it from bucketed suffix minima, and
-  the knee is an aggregate over the positions where the walk would stop.
+  nearest local maximum and minimum at or above it, value included, from running minima
+  over blocks, and the knee is an aggregate over the positions where the walk would stop.
 * DBSCAN reads core points off an exact nearest-neighbour search, contracts core
   points sharing a small grid cell (all mutual neighbours), links cells by box
-  distance with point checks only where boxes straddle eps, finds clusters as
+  distance, halving boxes that straddle eps until a close pair is found, finds clusters as
   connected components by min-label propagation with pointer jumping (checkpointed
   every round), and attaches border points to the adjacent cluster with the smallest
   number.
@@ -22,20 +22,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.neighbors import distance, knn
+from orderlens.operators.ranking import log_bucket, sequence_number, text_bucket
 from orderlens.session import checkpoint_dir
 
 BLOCK = 1 << 16
 
 
-def _suffix_min(df: DataFrame, pos: str, value, out: str) -> DataFrame:
-    """min(value) over rows with position >= this one; positions are dense 0..n-1."""
-    df = df.withColumn("_b", F.floor(F.col(pos) / BLOCK).cast("long")).withColumn("_v", value)
-    within = Window.partitionBy("_b").orderBy(pos).rowsBetween(0, Window.unboundedFollowing)
-    df = df.withColumn("_in", F.min("_v").over(within))
-    later = (df.groupBy("_b").agg(F.min("_v").alias("_bm"))
-             .withColumn("_after", F.min("_bm").over(Window.orderBy("_b").rowsBetween(1, Window.unboundedFollowing)))
-             .select("_b", "_after"))
-    return df.join(F.broadcast(later), "_b").withColumn(out, F.least("_in", "_after")).drop("_b", "_v", "_in", "_after")
+def _next_extrema(curve: DataFrame) -> DataFrame:
+    """Positions of a curve (i, D; i dense from 0) with D of the position before, and the nearest local
+    maximum and minimum at or above each, as structs that carry their D along.
+
+    Windows run over blocks that hold one more position on either side; a small table with one
+    row per block tells what follows it.
+    """
+    blocks = F.array_distinct(F.array(*(F.floor((F.col("i") + s) / BLOCK).cast("long") for s in (0, 1, -1))))
+    own = F.floor(F.col("i") / BLOCK).cast("long")
+    at = Window.partitionBy("_b").orderBy("i")
+    c = (curve.select("i", "D", F.explode(blocks).alias("_b")).withColumn("below", F.lag("D").over(at))
+         .withColumn("above", F.lead("D").over(at)).where(F.col("_b") == own))
+    beats = {"up": lambda x: F.col("D") >= x, "down": lambda x: F.col("D") <= x}
+    ends = {n: F.when(F.coalesce(f(F.col("below")), F.lit(True)) & F.coalesce(f(F.col("above")), F.lit(True)), F.struct("i", "D"))
+            for n, f in beats.items()}
+    c = c.withColumns({n: F.min(e).over(at.rowsBetween(0, Window.unboundedFollowing)) for n, e in ends.items()})
+    after = Window.orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    later = c.groupBy("_b").agg(*(F.min(n).alias(n) for n in beats)).select("_b", *(F.min(n).over(after).alias(f"later_{n}") for n in beats))
+    return c.join(later, "_b").select("i", "D", "below", *(F.coalesce(n, f"later_{n}").alias(n) for n in beats))
 
 
 def knee(curve: DataFrame, pos: str = "position", value: str = "k_distance") -> DataFrame:
@@ -47,6 +58,8 @@ def knee(curve: DataFrame, pos: str = "position", value: str = "k_distance") ->
     the first i where D_(i-1) falls below the threshold.  Without a stop, the position
     of the largest D (ties to the larger position).  One row: knee_position, eps.
     """
+    checkpoint_dir(curve.sparkSession)
+    curve = curve.select(pos, value).checkpoint()
     st = curve.agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi")).first()
     n, lo, hi = st["n"], st["lo"], st["hi"]
     spark = curve.sparkSession
@@ -55,21 +68,11 @@ def knee(curve: DataFrame, pos: str = "position", value: str = "k_distance") ->
         return empty
     c = curve.select(F.col(pos).alias("i"), F.col(value).alias("d"))
     c = c.withColumn("D", F.col("i") / F.lit(float(n - 1)) - (F.col("d") - F.lit(lo)) / F.lit(hi - lo))
-    prev = c.select((F.col("i") + 1).alias("i"), F.col("D").alias("Dp"))
-    nxt = c.select((F.col("i") - 1).alias("i"), F.col("D").alias("Dn"))
-    c = c.join(prev, "i", "left").join(nxt, "i", "left")
-    ge = lambda a: F.coalesce(F.col("D") >= F.col(a), F.lit(True))
-    le = lambda a: F.coalesce(F.col("D") <= F.col(a), F.lit(True))
-    c = c.withColumn("is_max", ge("Dp") & ge("Dn")).withColumn("is_min", le("Dp") & le("Dn"))
-    c = _suffix_min(c, "i", F.when(F.col("is_max"), F.col("i")), "lm")
-    c = _suffix_min(c, "i", F.when(F.col("is_min"), F.col("i")), "ln")
-    dm = c.select(F.col("i").alias("lm"), F.col("D").alias("D_lm"))
-    c = c.join(dm, "lm", "left")
-    thr = F.when(F.col("ln").isNotNull() & (F.col("ln") <= F.col("lm")), F.lit(0.0)).otherwise(
-        F.col("D_lm") - F.lit(1.0 / (n - 1)))
-    stop = (F.col("i") >= 1) & F.col("lm").isNotNull() & (F.col("Dp") < thr)
-    agg = c.agg(F.max_by("lm", F.when(stop, F.col("i"))).alias("k1"),
-                F.max_by("i", F.struct("D", "i")).alias("k2")).first()
+    # Position 0 has nothing below it, so no walk stops there.
+    walk = _next_extrema(c.select("i", "D"))
+    threshold = F.when(F.col("down.i") <= F.col("up.i"), F.lit(0.0)).otherwise(F.col("up.D") - F.lit(1.0 / (n - 1)))
+    agg = walk.agg(F.max_by("up.i", F.when(F.col("below") < threshold, F.col("i"))).alias("k1"),
+                   F.max_by("i", F.struct("D", "i")).alias("k2")).first()
     kp = agg["k1"] if agg["k1"] is not None else agg["k2"]
     eps = curve.where(F.col(pos) == kp).select(F.col(value)).first()[0]
     return spark.createDataFrame([(int(kp), float(eps))], "knee_position bigint, eps double")
@@ -110,6 +113,59 @@ def _norm(parts):
     return F.sqrt(reduce(lambda a, b: a + b, [x * x for x in parts]))
 
 
+#: Pairs of boxes with up to this many pairs of points are compared point by point.
+FEW_PAIRS = 1 << 12
+#: After so many halvings boxes are smaller than rounding errors of their coordinates.
+MOST_HALVINGS = 40
+
+
+def _compare_points(boxes: DataFrame, left: DataFrame, right: DataFrame, d: int, eps: float) -> DataFrame:
+    """src and dst of the box pairs that hold two points within eps of each other."""
+    keys = lambda p: [f"{p}k{i}" for i in range(d)]
+    pairs = boxes.select("src", "dst", *keys("a"), *keys("b")).join(left, ["src", *keys("a")]).join(right, ["dst", *keys("b")])
+    return pairs.where(distance([F.col(f"a{i}") for i in range(d)], [F.col(f"b{i}") for i in range(d)]) <= F.lit(eps)).select("src", "dst").distinct()
+
+
+def touching_cells(pairs: DataFrame, members: DataFrame, xs: Sequence[str], side: float, eps: float) -> DataFrame:
+    """The (src, dst) cell pairs with a point of each within eps of the other.
+
+    Both cells are halved along every dimension, round by round.  Two boxes wholly within eps
+    settle their cells at once; boxes farther apart are dropped; only pairs with few points are
+    compared point by point.  So the work follows the number of points, however dense the cells.
+    """
+    d = len(xs)
+    points = members.select("_cell", *xs).distinct()
+    found, todo, level = [], None, 0
+    while True:
+        key = [F.floor(F.col(x) / side * (1 << level)).cast("long") for x in xs]
+        keyed = points.select("_cell", *(k.alias(f"k{i}") for i, k in enumerate(key)), *xs)
+        boxes = keyed.groupBy("_cell", *(f"k{i}" for i in range(d))).agg(
+            F.count("*").alias("n"), *(f(x).alias(f"{n}{i}") for i, x in enumerate(xs) for f, n in ((F.min, "lo"), (F.max, "hi"))))
+        side_of = lambda table, end, p: table.select(F.col("_cell").alias(end), *(F.col(c).alias(p + c) for c in table.columns[1:]))
+        a, b = side_of(boxes, "src", "a"), side_of(boxes, "dst", "b")
+        if todo is None:
+            todo = pairs.join(a, "src").join(b, "dst")
+        else:
+            for table, end, p in ((a, "src", "a"), (b, "dst", "b")):
+                parents = [F.shiftright(f"{p}k{i}", 1).alias(f"_{p}{i}") for i in range(d)]
+                todo = todo.join(table.select("*", *parents), [end, *(f"_{p}{i}" for i in range(d))])
+        corner = [[F.col(f"{p}{e}{i}") for p, e in (("a", "lo"), ("a", "hi"), ("b", "lo"), ("b", "hi"))] for i in range(d)]
+        near, far = (_norm([_box_gap(*c, away) for c in corner]) for away in (False, True))
+        todo = todo.where(near <= F.lit(eps)).withColumn("_sure", far <= F.lit(eps)).checkpoint()
+        few = F.lit(level == MOST_HALVINGS) | (F.col("an") * F.col("bn") <= FEW_PAIRS)
+        points_of = lambda end, p: keyed.select(F.col("_cell").alias(end), *(F.col(f"k{i}").alias(f"{p}k{i}") for i in range(d)),
+                                                *(F.col(x).alias(f"{p}{i}") for i, x in enumerate(xs)))
+        found.append(todo.where("_sure").select("src", "dst"))
+        found.append(_compare_points(todo.where(~F.col("_sure") & few), points_of("src", "a"), points_of("dst", "b"), d, eps))
+        rest = todo.where(~F.col("_sure") & ~few)
+        if rest.isEmpty():
+            return reduce(DataFrame.unionByName, found).distinct()
+        found = [reduce(DataFrame.unionByName, found).distinct().checkpoint()]
+        todo = rest.join(found[0], ["src", "dst"], "left_anti").select(
+            "src", "dst", *(F.col(f"{p}k{i}").alias(f"_{p}{i}") for p in "ab" for i in range(d)))
+        level += 1
+
+
 def dbscan(points: DataFrame, id_col: str, dims: Sequence[str], eps: float, min_samples: int = 3,
            neighbors: DataFrame | None = None) -> DataFrame:
     """DBSCAN labels per point: id, is_core, cluster (-1 for noise).
@@ -119,7 +175,7 @@ def dbscan(points: DataFrame, id_col: str, dims: Sequence[str], eps: float, min_
     `neighbors` as (id, rank, neighbor_id, distance) to reuse one).  Core points
     sharing a sub-cell of width eps / sqrt(d) are all within eps of each other and are
     contracted to one node; two sub-cells are linked when their core boxes lie wholly
-    within eps, and only boxes straddling eps are checked point by point.  Clusters are
+    within eps, and boxes straddling eps are halved until that settles them.  Clusters are
     connected components of the nodes, numbered 0, 1, ... by their smallest core id; a
     border point joins the adjacent cluster with the smallest number (its neighbours
     within eps are among its `min_samples` nearest).
@@ -134,7 +190,7 @@ def dbscan(points: DataFrame, id_col: str, dims: Sequence[str], eps: float, min_
     else:
         nb = neighbors.select(F.col(neighbors.columns[0]).alias("_id"), F.col(neighbors.columns[2]).alias("_nid"),
                               F.col("distance"))
-    near = nb.where(F.col("distance") <= F.lit(float(eps))).select("_id", "_nid")
+    near = nb.where(F.col("distance") <= F.lit(float(eps))).select("_id", "_nid").checkpoint()
     core = near.groupBy("_id").agg((F.count(F.lit(1)) >= min_samples).alias("is_core"))
     node_core = pts.join(core, "_id", "left").select(
         F.col("_id").alias("_node"), *xs, F.coalesce("is_core", F.lit(False)).alias("is_core")).checkpoint()
@@ -164,23 +220,15 @@ def dbscan(points: DataFrame, id_col: str, dims: Sequence[str], eps: float, min_
                          far.alias("_far"), near_gap.alias("_near")).where(F.col("_near") <= F.lit(float(eps)))
     pairs = pairs.checkpoint()
     sure = pairs.where(F.col("_far") <= F.lit(float(eps))).select("src", "dst")
-    unsure = pairs.where(F.col("_far") > F.lit(float(eps)))
-    member = cores.join(cells.select(*scols, "_cell"), scols).select("_cell", "_node", *xs)
-    left = unsure.join(member.withColumnRenamed("_cell", "src"), "src").where(
-        _norm([_box_gap(F.col(x), F.col(x), lo("b", i), hi("b", i), False) for i, x in enumerate(xs)])
-        <= F.lit(float(eps))).select("src", "dst", *[F.col(x).alias(f"u{i}") for i, x in enumerate(xs)])
-    right = unsure.join(member.withColumnRenamed("_cell", "dst"), "dst").where(
-        _norm([_box_gap(F.col(x), F.col(x), lo("a", i), hi("a", i), False) for i, x in enumerate(xs)])
-        <= F.lit(float(eps))).select("src", "dst", *[F.col(x).alias(f"v{i}") for i, x in enumerate(xs)])
-    checked = (left.join(right, ["src", "dst"])
-               .where(distance([F.col(f"u{i}") for i in range(d)], [F.col(f"v{i}") for i in range(d)])
-                      <= F.lit(float(eps)))
-               .select("src", "dst").distinct())
-    links = sure.unionByName(checked)
+    member = cores.join(cells.select(*scols, "_cell"), scols).select("_cell", "_node", *xs).checkpoint()
+    unsure = pairs.where(F.col("_far") > F.lit(float(eps))).select("src", "dst")
+    links = sure.unionByName(touching_cells(unsure, member, xs, side, float(eps)))
     edges = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     comp = connected_components(cells.select(F.col("_cell").alias("_node")), edges)
-    numbers = comp.select("_label").distinct().select(
-        "_label", (F.row_number().over(Window.orderBy("_label")) - 1).cast("long").alias("cluster"))
+    labels = comp.select("_label").distinct().withColumn("_g", F.lit(0))
+    bucket = text_bucket("_label") if dict(labels.dtypes)["_label"] == "string" else log_bucket(F.col("_label"))
+    numbers = sequence_number(labels.withColumn("_lb", bucket), ["_g"], "_lb", [F.col("_label")], out="_n").select(
+        "_label", (F.col("_n") - 1).cast("long").alias("cluster"))
     cell_cluster = comp.join(numbers, "_label").select(F.col("_node").alias("_cell"), "cluster")
     core_cluster = member.join(cell_cluster, "_cell").select("_node", "cluster").checkpoint()
     border = (near.select(F.col("_id").alias("_node"), F.col("_nid").alias("_nb"))

@@ -1,26 +1,33 @@
-"""Exact k-nearest-neighbour search as an iterative grid join.
-
-Points are first collapsed to distinct coordinates, each keeping its k smallest ids
-(a per-group top-k that Spark limits on the map side), so piles of duplicate points
-never multiply the work.  Every query is joined with the points in its own and the
-3^d surrounding grid cells of width r; a query whose k-th found distance is at most r
-is finished, because every point within r of it was in those cells.  The others are
-retried with r tripled, until r spans the data.  Ties are broken by point id, so the
-answer equals a brute-force sort on (distance, id).  Each round's results and the
-queries still open are checkpointed, keeping the lineage short.
+"""Exact k-nearest-neighbour search in a partition of space that can be saved.
+
+Points are first collapsed to distinct coordinates, each keeping its k smallest ids, so
+piles of equal points never multiply the work; equal queries are searched once.  Median
+cuts of a bounded sample split space into boxes of about equally many points.  A query
+meets the points of the nearest box, then only those boxes that are nearer than its k-th
+neighbour so far.  Ties are broken by point id, so the answer equals a brute-force sort on
+(distance, id).
 """
 
 from __future__ import annotations
 
-import itertools
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from orderlens.session import checkpoint_dir
+from orderlens.operators.boxes import cut_tree, gaps, nearest, place
+from orderlens.session import checkpoint_dir, ship_package
+
+#: Boxes are cut from a sample of this many points, and never outnumber MOST_BOXES.
+SAMPLE, MOST_BOXES = 1 << 16, 1 << 12
+#: Queries that one task searches in one box.
+QUERIES_PER_TASK = 1 << 14
 
 
 def squared_distance(a: Sequence[Column], b: Sequence[Column]) -> Column:
@@ -42,109 +49,143 @@ def compress_points(points: DataFrame, dims: Sequence[str], pid: str, k: int,
     d = len(dims)
     xs = _xs(d, "_p")
     pts = points.select(F.col(pid).alias("_pid"), *[F.col(c).alias(f"_c_{c}") for c in carry],
-                        *[F.col(c).cast("double").alias(x) for c, x in zip(dims, xs)])
+                        *[(F.col(c).cast("double") + 0.0).alias(x) for c, x in zip(dims, xs)])
     w = Window.partitionBy(*xs).orderBy("_pid")
     top = pts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     return top.groupBy(*xs).agg(
         F.sort_array(F.collect_list(F.struct("_pid", *[f"_c_{c}" for c in carry]))).alias("_ids"))
 
 
-def _bounds(df: DataFrame, xs: Sequence[str]) -> list[tuple[float, float]]:
-    row = df.agg(*[F.min(x).alias(f"lo{i}") for i, x in enumerate(xs)],
-                 *[F.max(x).alias(f"hi{i}") for i, x in enumerate(xs)]).first()
-    return [(row[f"lo{i}"], row[f"hi{i}"]) for i in range(len(xs))]
-
-
-def _offsets(d: int) -> Column:
-    return F.explode(F.array(*[F.array(*[F.lit(o) for o in offs]) for offs in itertools.product((-1, 0, 1), repeat=d)]))
+@dataclass
+class NeighborIndex:
+    """Distinct points with their box, and the boxes' corners and sizes."""
 
+    points: DataFrame
+    boxes: np.ndarray  # one row per box: number, points, lowest corner, highest corner
+    pid: str
+    carry: tuple[str, ...]
 
-def grid_pairs(queries: DataFrame, qxs: Sequence[str], points: DataFrame, pxs: Sequence[str], r: float) -> DataFrame:
-    """All (query, point) pairs whose grid cells of width r touch; adds `_d` (distance)."""
-    d = len(qxs)
-    q = queries.withColumn("_off", _offsets(d))
-    for i, x in enumerate(qxs):
-        q = q.withColumn(f"_g{i}", F.floor(F.col(x) / r).cast("long") + F.col("_off")[i])
-    q = q.drop("_off")
-    p = points
-    for i, x in enumerate(pxs):
-        p = p.withColumn(f"_g{i}", F.floor(F.col(x) / r).cast("long"))
-    pairs = q.join(p, [f"_g{i}" for i in range(d)]).drop(*[f"_g{i}" for i in range(d)])
-    return pairs.withColumn("_d", distance([F.col(x) for x in qxs], [F.col(x) for x in pxs]))
+    def save(self, path: str) -> None:
+        self.points.write.partitionBy("_box").parquet(f"{path}/points")
+        spark = self.points.sparkSession
+        spark.createDataFrame([(row,) for row in self.boxes.tolist()], "box array<double>").write.parquet(f"{path}/boxes")
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, pid: str, carry: Sequence[str] = ()) -> "NeighborIndex":
+        boxes = np.array([r[0] for r in spark.read.parquet(f"{path}/boxes").collect()])
+        return cls(spark.read.parquet(f"{path}/points"), boxes, pid, tuple(carry))
 
-MAX_CELL_POINTS = 256
-GROWTH = 3.0  # radius factor between rounds
 
+def _coordinates(batch, xs: Sequence[str]) -> np.ndarray:
+    return np.stack([batch.column(x).to_numpy() for x in xs], axis=1)
 
-def start_radius(plist: DataFrame, pxs: Sequence[str], spans: Sequence[float], diag: float, k: int,
-                 max_cell: int = MAX_CELL_POINTS) -> float:
-    """A first grid width from the average density, halved until no cell holds more than
-    `max_cell` distinct points, so a dense region never makes a quadratic pair set."""
-    d = len(pxs)
-    n_cells = max(plist.count(), 1)
-    volume = reduce(lambda a, b: a * b, [max(s, diag * 1e-6, 1e-12) for s in spans])
-    r = max((volume * max(k, 1) / n_cells) ** (1.0 / d), diag * 1e-6, 1e-9)
-    levels = 24
-    lv = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("_lv")
-    width = F.lit(r) / F.pow(F.lit(2.0), F.col("_lv"))
-    per_level = (plist.select(*pxs, lv)
-                 .groupBy("_lv", *[F.floor(F.col(x) / width).cast("long") for x in pxs]).count()
-                 .groupBy("_lv").agg(F.max("count").alias("_m")).collect())
-    fits = sorted(row["_lv"] for row in per_level if row["_m"] <= max_cell)
-    return r / (2.0 ** (fits[0] if fits else levels - 1))
 
-
-def knn(queries: DataFrame, points: DataFrame, dims: Sequence[str], k: int, qid: str, pid: str,
-        query_dims: Sequence[str] | None = None, carry: Sequence[str] = ()) -> DataFrame:
+def index_points(points: DataFrame, dims: Sequence[str], k: int, pid: str, carry: Sequence[str] = (),
+                 points_per_box: int = 1 << 14) -> NeighborIndex:
+    """An index that answers searches for up to k neighbours.  Points with a missing coordinate are left out."""
+    spark = points.sparkSession
+    checkpoint_dir(spark)
+    ship_package(spark)
+    xs = _xs(len(dims), "_p")
+    known = reduce(lambda a, b: a & b, (F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) for c in dims))
+    distinct = compress_points(points.where(known), dims, pid, k, carry).checkpoint()
+    n = distinct.count()
+    depth = max(1, min(MOST_BOXES, n // points_per_box)).bit_length() - 1
+    if depth:
+        chosen = F.pmod(F.xxhash64(*xs), F.lit(1 << 40)) < int(min(1.0, SAMPLE / n) * (1 << 40))
+        tree = cut_tree(_coordinates(distinct.where(chosen).select(*xs).toArrow(), xs), depth)
+
+        def assign(batches):
+            for b in batches:
+                yield pa.RecordBatch.from_arrays([*b.columns, pa.array(place(tree, _coordinates(b, xs)), pa.int32())], [*b.schema.names, "_box"])
+
+        placed = distinct.mapInArrow(assign, StructType([*distinct.schema.fields, StructField("_box", IntegerType())])).checkpoint()
+    else:
+        placed = distinct.withColumn("_box", F.lit(0))
+    corners = placed.groupBy("_box").agg(F.count("*"), *(F.min(x) for x in xs), *(F.max(x) for x in xs)).collect()
+    return NeighborIndex(placed, np.array([list(map(float, r)) for r in sorted(corners)]).reshape(len(corners), 2 + 2 * len(xs)), pid, tuple(carry))
+
+
+def _meet(visits: DataFrame, index: NeighborIndex, qx: Sequence[str], px: Sequence[str], k: int) -> DataFrame:
+    """The k best (query, distance, point) rows of every visit of a query to a box.
+
+    A box that many queries visit is copied to as many tasks as they need.
+    """
+    spark = visits.sparkSession
+    tasks = [(r["_box"], -(-r["count"] // QUERIES_PER_TASK)) for r in visits.groupBy("_box").count().collect()]
+    shares = lambda: F.broadcast(spark.createDataFrame(tasks, "_box int, _tasks long"))  # at most one row per box
+    mine = visits.join(shares(), "_box").select("_box", *qx, F.pmod(F.xxhash64(*qx), "_tasks").alias("_task"))
+    visited = index.points.where(F.col("_box").isin([b for b, _ in tasks])).join(shares(), "_box").select(
+        "_box", *px, "_ids", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_tasks") - 1)).alias("_task"))
+
+    def search(asked: pa.Table, points: pa.Table) -> pa.Table:
+        points = points.combine_chunks()
+        ids = points.column("_ids")
+        first = pc.struct_field(pc.list_element(ids, 0), 0)
+        points = points.take(pc.sort_indices(first))  # so that ties go to the smaller id
+        best, far = nearest(_coordinates(points, px), _coordinates(asked, qx), k)
+        row, rank = np.nonzero(np.isfinite(far))
+        return pa.table([*(asked.column(x).take(row) for x in qx), pa.array(far[row, rank]), points.column("_ids").take(best[row, rank])],
+                        [*qx, "_d", "_ids"])
+
+    schema = StructType([*(StructField(x, DoubleType()) for x in (*qx, "_d")), index.points.schema["_ids"]])
+    found = mine.groupBy("_box", "_task").cogroup(visited.groupBy("_box", "_task")).applyInArrow(search, schema)
+    return found.select(*qx, "_d", F.explode("_ids").alias("_e"))
+
+
+def search_index(index: NeighborIndex, queries: DataFrame, dims: Sequence[str], k: int, qid: str) -> DataFrame:
     """The k nearest points of every query: (qid, rank, pid, distance, carried columns).
 
-    Euclidean distance; equal distances are ordered by point id; duplicate points are
-    separate points.  Fewer than k rows only when there are fewer than k points.
+    Equal distances are ordered by point id; duplicate points are separate points.  Fewer than k
+    rows only when there are fewer than k points.  Queries with a missing coordinate get no rows.
     """
     spark = queries.sparkSession
     checkpoint_dir(spark)
+    ship_package(spark)
     d = len(dims)
-    qx, px = _xs(d, "_q"), _xs(d, "_p")
-    query_dims = list(query_dims or dims)
-    plist = compress_points(points, dims, pid, k, carry).checkpoint()
-    n_points = plist.select(F.sum(F.size("_ids"))).first()[0] or 0
-    active = queries.select(F.col(qid).alias("_qid"),
-                            *[F.col(c).cast("double").alias(x) for c, x in zip(query_dims, qx)]).checkpoint()
-    ptypes = dict(points.dtypes)
-    empty = spark.createDataFrame([], ", ".join(
-        [f"`{qid}` {dict(queries.dtypes)[qid]}", "rank int", f"`{pid}` {ptypes[pid]}", "distance double"]
-        + [f"`{c}` {ptypes[c]}" for c in carry]))
-    if n_points == 0:
-        return empty
-    k_eff = min(k, n_points)
-    pb, qb = _bounds(plist, px), _bounds(active, qx)
-    spans = [max(ph, qh if qh is not None else ph) - min(pl, ql if ql is not None else pl)
-             for (pl, ph), (ql, qh) in zip(pb, qb)]
-    diag = math.sqrt(sum(s * s for s in spans))
-    r = start_radius(plist, px, spans, diag, k)
-    done_parts = []
-    n_active = active.count()
-    while n_active:
-        last = r >= diag
-        pairs = grid_pairs(active, qx, plist, px, r).select("_qid", "_d", F.explode("_ids").alias("_e"))
-        w = Window.partitionBy("_qid").orderBy("_d", "_e._pid")
-        top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        stats = F.count(F.lit(1)).over(Window.partitionBy("_qid"))
-        far = F.max("_d").over(Window.partitionBy("_qid"))
-        top = top.withColumn("_ok", F.lit(last) | ((stats >= k_eff) & (far <= r))).checkpoint()
-        done_parts.append(top.where("_ok").drop("_ok"))
-        if last:
-            break
-        active = active.join(top.where("_ok").select("_qid").distinct(), "_qid", "left_anti").checkpoint()
-        n_active = active.count()
-        r *= GROWTH
-    if not done_parts:
-        return empty
-    res = reduce(lambda a, b: a.unionByName(b), done_parts)
-    return res.select(F.col("_qid").alias(qid), F.col("rank").cast("int").alias("rank"),
-                      F.col("_e._pid").alias(pid), F.col("_d").alias("distance"),
-                      *[F.col(f"_e._c_{c}").alias(c) for c in carry])
+    qx, px, boxes = _xs(d, "_q"), _xs(d, "_p"), index.boxes
+    # Adding zero turns -0.0 into 0.0, the same place.
+    asked = queries.select(F.col(qid).alias("_qid"), *[(F.col(c).cast("double") + 0.0).alias(x) for c, x in zip(dims, qx)])
+    asked = asked.where(reduce(lambda a, b: a & b, (F.col(x).isNotNull() & ~F.isnan(x) for x in qx))).checkpoint()
+    order = Window.partitionBy(*qx).orderBy("_d", "_e._pid")
+    best = lambda found: found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    def visit(further: bool):
+        """Each query's first box, or all others within reach of its k-th neighbour so far."""
+        usable = boxes[:, 1] >= k if (boxes[:, 1] >= k).any() else boxes[:, 1] > 0
+
+        def run(batches):
+            for whole in batches:
+                for at in range(0, whole.num_rows, 1024):
+                    b = whole.slice(at, 1024)
+                    gap = gaps(_coordinates(b, qx)[:, None], boxes[None, :, 2:2 + d], boxes[None, :, 2 + d:])
+                    home = np.where(usable, gap, np.inf).argmin(axis=1)
+                    if further:
+                        near = gap <= b.column("_reach").to_numpy()[:, None]
+                        near[np.arange(len(home)), home] = False
+                        rows, box = np.nonzero(near)
+                    else:
+                        rows, box = np.arange(len(home)), home
+                    yield pa.RecordBatch.from_arrays([*(b.column(x).take(pa.array(rows)) for x in qx), pa.array(boxes[box, 0].astype(np.int32))], [*qx, "_box"])
+        return run
+
+    schema = ", ".join(f"{x} double" for x in qx) + ", _box int"
+    distinct = asked.select(*qx).distinct()
+    if len(boxes) <= 1:
+        top = best(_meet(distinct.withColumn("_box", F.lit(0)), index, qx, px, k))
+    else:
+        top = best(_meet(distinct.mapInArrow(visit(False), schema), index, qx, px, k)).drop("rank").checkpoint()
+        reach = top.groupBy(*qx).agg(F.when(F.count("*") >= k, F.max("_d")).otherwise(float("inf")).alias("_reach"))
+        more = reach.mapInArrow(visit(True), schema).checkpoint()
+        top = best(top.unionByName(_meet(more, index, qx, px, k)))
+    return asked.join(top, list(qx)).select(F.col("_qid").alias(qid), "rank", F.col("_e._pid").alias(index.pid), F.col("_d").alias("distance"),
+                                            *[F.col(f"_e._c_{c}").alias(c) for c in index.carry])
+
+
+def knn(queries: DataFrame, points: DataFrame, dims: Sequence[str], k: int, qid: str, pid: str,
+        query_dims: Sequence[str] | None = None, carry: Sequence[str] = ()) -> DataFrame:
+    """The k nearest points of every query, from an index made for this one search (see search_index)."""
+    return search_index(index_points(points, dims, k, pid, carry), queries, query_dims or dims, k, qid)
 
 
 def majority_vote(neighbors: DataFrame, qid: str, label: str, ks: Sequence[int]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import exam_weighted_score, is_test, split_hash
-from orderlens.operators.neighbors import knn, majority_vote
+from orderlens.operators.neighbors import NeighborIndex, index_points, knn, majority_vote, search_index
 from orderlens.operators.prep import class_counts
 from orderlens.operators.ranking import running_totals
 from orderlens.operators.requests import validate_requests
@@ -59,14 +59,19 @@ def hiring_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         "k", "test_rows", "accuracy")
 
 
-def hiring_decisions(valid: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
+HIRING_FEATURES = ["school", "years_experience"]
+
+
+def hiring_index(candidates: DataFrame, k: int = 5) -> NeighborIndex:
+    """The decided candidates by school and experience, ready for searches of up to k neighbours."""
+    train = candidates.where(F.col("hired").isNotNull()).select(F.col("candidate_id").alias("neighbor_id"), *HIRING_FEATURES, "hired")
+    return index_points(train, HIRING_FEATURES, k, "neighbor_id", carry=["hired"])
+
+
+def hiring_decisions(valid: DataFrame, index: NeighborIndex, k: int = 5) -> DataFrame:
     """Five-nearest-neighbour hiring decision for validated hiring requests."""
-    train = candidates.where(F.col("hired").isNotNull()).select(
-        F.col("candidate_id").alias("neighbor_id"), "school", "years_experience", "hired")
     req = valid.select("request_id", "school", "year")
-    nb = knn(req, train, ["school", "years_experience"], k, "request_id", "neighbor_id",
-             query_dims=["school", "year"], carry=["hired"])
-    vote = majority_vote(nb, "request_id", "hired", [k]).select("request_id", "predicted")
+    vote = majority_vote(search_index(index, req, ["school", "year"], k, "request_id"), "request_id", "hired", [k]).select("request_id", "predicted")
     return req.join(vote, "request_id", "left").select(
         "request_id", "school", "year",
         F.when(F.col("predicted") == 1, F.lit(HIRED_TEXT)).otherwise(F.lit(NOT_HIRED_TEXT)).alias("hired"))
@@ -80,7 +85,7 @@ def hiring_knn_service(spark: SparkSession, data_dir: str, out_dir: str | None =
     checked = validate_requests(req).checkpoint()
     checked.where(~F.col("valid")).select("request_id", "endpoint", "error").write.mode("overwrite").parquet(
         f"{target}/quarantine")
-    return hiring_decisions(checked.where(F.col("valid")), _candidates(spark, data_dir))
+    return hiring_decisions(checked.where(F.col("valid")), hiring_index(_candidates(spark, data_dir)))
 
 
 SMOTE_FEATURES = ["school", "years_experience", "mid_score", "final_score"]

@@ -20,7 +20,8 @@ MIN_SAMPLES = 3
 
 
 def spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.customer_spend(spend_lines(OrderTables.load(spark, data_dir)))
+    """Spend per customer, written out once: scaling, the index and its queries all read this small table."""
+    return O.customer_spend(spend_lines(OrderTables.load(spark, data_dir))).checkpoint()
 
 
 def scaled_points(spend: DataFrame) -> DataFrame:

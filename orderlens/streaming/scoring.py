@@ -19,6 +19,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators.neighbors import NeighborIndex
 from orderlens.operators.requests import validate_requests
 from orderlens.session import artifact_dir
 from orderlens.sources.schemas import TABLE_SCHEMAS
@@ -84,11 +85,17 @@ def stream_credit_decisions(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def stream_hiring_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             source_dir: str | None = None) -> DataFrame:
-    """Five-nearest-neighbour hiring decision for each distinct valid hiring request, exactly once."""
-    from orderlens.plans.hiring import hiring_decisions
+    """Five-nearest-neighbour hiring decision for each distinct valid hiring request, exactly once.
+
+    The decided candidates are indexed and saved once at start; every batch loads only the parts of
+    that index its requests fall into.
+    """
+    from orderlens.plans.hiring import hiring_decisions, hiring_index
     from orderlens.sources.tables import read_table
     target = out_dir or artifact_dir(spark, "stream_hiring_decisions")
-    candidates = read_table(spark, data_dir, "candidates")
+    saved = artifact_dir(spark, "candidate_index", target)
+    hiring_index(read_table(spark, data_dir, "candidates")).save(saved)
+    decide = lambda valid: hiring_decisions(valid, NeighborIndex.load(valid.sparkSession, saved, "neighbor_id", ["hired"]))
     src = source_dir or data_dir
-    _run(request_stream(spark, src), "hiring", lambda valid: hiring_decisions(valid, candidates), target)
+    _run(request_stream(spark, src), "hiring", decide, target)
     return _read(spark, target, HIRING_SCHEMA).select("request_id", "school", "year", "hired")

@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
+from orderlens.operators import boxes, density
 from orderlens.operators.density import dbscan, knee
-from orderlens.operators.neighbors import knn
+from orderlens.operators.neighbors import NeighborIndex, index_points, knn, search_index
 from orderlens.plans import segments as J
 from tests.conftest import sf_dir
 
@@ -152,3 +153,63 @@ def test_segment_profile_sums_to_customers(spark, scratch_dir):
         by.setdefault(r["cluster"], []).append(r["total_spent"])
     for r in prof:
         assert abs(r["mean_total_spent"] - sum(by[r["cluster"]]) / len(by[r["cluster"]])) < 1e-6
+
+
+def _cloud(rng, n, x):
+    """A dense cube of points, with repeats, whose nearest side lies at x."""
+    p = rng.random((n, 3)) * 0.25
+    p[: n // 10] = p[0]
+    return p + [x, 0, 0]
+
+
+@pytest.mark.parametrize("gap", [0.96, 1.02])
+def test_dense_cells_are_settled_without_comparing_all_points(spark, monkeypatch, gap):
+    """Two crowded cells on either side of a gap near eps: the answer is exact and few pairs of points are compared."""
+    rng, eps, n = np.random.default_rng(8), 1.0, 3000
+    a, b = _cloud(rng, n, 0.0), _cloud(rng, n, 0.25 + gap)
+    want = (((a[:, None] - b[None]) ** 2).sum(axis=2) <= eps * eps).any()
+    compared, compare = [], density._compare_points
+
+    def counted(boxes, *rest):
+        compared.append(boxes.selectExpr("coalesce(sum(an * bn), 0)").first()[0])
+        return compare(boxes, *rest)
+
+    monkeypatch.setattr(density, "_compare_points", counted)
+    members = spark.createDataFrame([(c, *map(float, p)) for c, cell in (("a", a), ("b", b)) for p in cell], "_cell string, x double, y double, z double")
+    pairs = spark.createDataFrame([("a", "b")], "src string, dst string")
+    got = density.touching_cells(pairs, members, ["x", "y", "z"], 0.5, eps).collect()
+    assert [tuple(r) for r in got] == ([("a", "b")] if want else [])
+    assert sum(compared) < 0.05 * n * n
+
+
+def test_boxes_find_the_nearest_points_and_skip_far_ones(monkeypatch):
+    rng = np.random.default_rng(9)
+    points = np.round(np.concatenate([rng.normal(size=(5000, 3)), rng.normal(size=(300, 3)) * 0.01 + 5, [[90.0, 0, 0], [90.0, 0, 0]]]), 2)
+    asked = np.concatenate([points[::7], [[200.0, -50, 3], [5.0, 5, 5]]])
+    compared, plain = [], boxes.distances
+    monkeypatch.setattr(boxes, "distances", lambda a, b: compared.append(len(a) * len(b)) or plain(a, b))
+    best, far = boxes.nearest(points, asked, 4)
+    for q, n, d in zip(asked, best, far):
+        own = plain(q[None], points)[0]
+        want = np.lexsort((np.arange(len(points)), own))[:4]
+        assert (n == want).all() and (d == own[want]).all()
+    assert sum(compared) < 0.2 * len(points) * len(asked)
+    compared.clear()
+    boxes.nearest(points, np.array([[200.0, -50, 3]]), 4)
+    assert sum(compared) < 0.2 * len(points)
+    few = boxes.nearest(points[:2], asked[:1], 4)
+    assert np.isinf(few[1][0, 2:]).all() and np.isfinite(few[1][0, :2]).all()
+
+
+def test_saved_index_of_many_boxes_equals_brute_force(spark, tmp_path):
+    pts = _points(seed=11, n=400)
+    df = _df(spark, pts)
+    made = index_points(df.withColumnRenamed("id", "nid"), ["x", "y", "z"], 5, "nid", points_per_box=25)
+    made.save(str(tmp_path))
+    index = NeighborIndex.load(spark, str(tmp_path), "nid")
+    assert len(index.boxes) >= 8
+    got = {}
+    for r in search_index(index, df, ["x", "y", "z"], 5, "id").collect():
+        got.setdefault(r["id"], []).append((r["rank"], r["nid"], r["distance"]))
+    for a, lst in brute_knn(pts, 5).items():
+        assert [(b, pytest.approx(x)) for _, b, x in sorted(got[a])] == [(b, x) for x, b in lst]

@@ -54,13 +54,39 @@ def fit_naive_bayes(doc_terms: DataFrame, labels: DataFrame, id_col: str, label:
     documents of each model.  P(t|c) = (count of t in c + 1) / (terms in c + |V|) with V
     the terms of that model's training documents.
     """
+    return _from_counts(*_class_counts(doc_terms, labels, id_col, label))
+
+
+def fit_leaving_out(doc_terms: DataFrame, labels: DataFrame, id_col: str, label: str, folds: int) -> NaiveBayesModel:
+    """One model per fold 0, 1, ..., each learned from the documents of all other folds.
+
+    `model` names each document's own fold.  Terms are counted once per fold; a model's counts are
+    the totals less its own fold's.
+    """
+    def without_own(counts: DataFrame, keys: list[str]) -> DataFrame:
+        numbers = [c for c in counts.columns if c not in (MODEL, *keys)]
+        own = F.map_from_entries(F.collect_list(F.struct(MODEL, F.struct(*numbers))))  # one entry per fold
+        total = counts.groupBy(*keys).agg(own.alias("_own"), *(F.sum(c).alias(c) for c in numbers))
+        each = total.withColumn(MODEL, F.explode(F.array(*map(F.lit, range(folds)))))
+        left = {c: F.col(c) - F.coalesce(F.col("_own")[F.col(MODEL)][c], F.lit(0)) for c in numbers}
+        return each.withColumns(left).drop("_own").where(sum(F.col(c) for c in numbers) > 0)
+
+    terms, docs = _class_counts(doc_terms, labels, id_col, label)
+    return _from_counts(without_own(terms, ["term"]), without_own(docs, []))
+
+
+def _class_counts(doc_terms: DataFrame, labels: DataFrame, id_col: str, label: str) -> tuple[DataFrame, DataFrame]:
+    """Per model: occurrences of each term, and documents, in class 1 and class 0."""
     lab = labels.select(id_col, MODEL, F.col(label).cast("int").alias("_y"))
-    counts = (doc_terms.join(lab, [id_col, MODEL]).groupBy(MODEL, "term").agg(
+    terms = (doc_terms.join(lab, [id_col, MODEL]).groupBy(MODEL, "term").agg(
         F.sum(F.when(F.col("_y") == 1, F.col("n")).otherwise(0)).alias("c1"),
         F.sum(F.when(F.col("_y") == 0, F.col("n")).otherwise(0)).alias("c0")))
+    return terms, lab.groupBy(MODEL).agg(F.count_if(F.col("_y") == 1).alias("d1"), F.count_if(F.col("_y") == 0).alias("d0"))
+
+
+def _from_counts(counts: DataFrame, docs: DataFrame) -> NaiveBayesModel:
     totals = counts.groupBy(MODEL).agg(F.sum("c1").alias("t1"), F.sum("c0").alias("t0"),
                                        F.count(F.lit(1)).alias("v"))
-    docs = lab.groupBy(MODEL).agg(F.count_if(F.col("_y") == 1).alias("d1"), F.count_if(F.col("_y") == 0).alias("d0"))
     n = F.col("d1") + F.col("d0")
     priors = docs.select(MODEL, (F.log(F.col("d1") / n) - F.log(F.col("d0") / n)).alias("prior"))
     weights = counts.join(F.broadcast(totals), MODEL).select(

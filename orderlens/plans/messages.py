@@ -50,18 +50,13 @@ def spam_filter(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def spam_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validated accuracy of the spam filter on reviewed messages.
 
-    All five models are fitted in one pass: each labeled message is training data for
-    the four models of the other folds.
+    Terms are counted once; each fold's model subtracts its own messages from the totals.
     """
     m = read_table(spark, data_dir, "messages").where(F.col("label").isNotNull()).select("message_id", "text", "label")
-    m = m.withColumn("fold", (split_hash(F.col("message_id")) % FOLDS).cast("int"))
-    terms = T.term_counts(m, "message_id", "text").join(m.select("message_id", "fold"), "message_id")
-    others = F.explode(F.array(*[F.lit(f) for f in range(FOLDS)])).alias(T.MODEL)
-    train_terms = terms.select("*", others).where(F.col(T.MODEL) != F.col("fold"))
-    train_labels = m.select("message_id", "label", "fold", others).where(F.col(T.MODEL) != F.col("fold"))
-    model = T.fit_naive_bayes(train_terms, train_labels, "message_id", "label")
-    held = m.withColumn(T.MODEL, F.col("fold"))
-    scored = model.score(terms.withColumn(T.MODEL, F.col("fold")), held, "message_id")
+    m = m.withColumn("fold", (split_hash(F.col("message_id")) % FOLDS).cast("int")).withColumn(T.MODEL, F.col("fold"))
+    terms = T.term_counts(m, "message_id", "text").join(m.select("message_id", T.MODEL), "message_id")
+    model = T.fit_leaving_out(terms, m, "message_id", "label", FOLDS)
+    scored = model.score(terms, m, "message_id")
     return scored.groupBy("fold").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg((F.col("label") == (F.col("score") > 0).cast("int")).cast("double")).alias("accuracy"))

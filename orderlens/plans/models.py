@@ -13,12 +13,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import is_test, split_hash
 from orderlens.operators import metrics as M
+from orderlens.operators.forest import fit_forest
 from orderlens.operators.prep import StandardScale
 from orderlens.operators.requests import validate_requests
 from orderlens.operators.trees import leaf_expression, tree_leaves
@@ -30,9 +30,6 @@ CREDIT_FEATURES = ["age", "income", "credit_score", "has_default"]
 HOUSE_FEATURES = ["area", "rooms", "building_age", "location_score"]
 TREE_DEPTH = 30
 TREE_BINS = 1024
-# Forest trees grow until their leaves are pure or 20 levels deep (a million leaves).
-FOREST_DEPTH = 20
-FOREST_BINS = 256
 
 
 def _applications(spark, data_dir) -> DataFrame:
@@ -120,19 +117,16 @@ def credit_approval_service(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def house_price_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """50-tree regression forest (bootstrap, all features per split, seed 42) on house sales.
+    """50-tree regression forest (bootstrap, all features per split, no depth limit, seed 42) on house sales.
 
     Writes test RMSE and r2 and saves the forest.
     """
     target = out_dir or artifact_dir(spark, "house_price_forest")
     h = read_table(spark, data_dir, "house_sales").withColumn("_test", is_test(F.col("sale_id")))
-    asm = VectorAssembler(inputCols=HOUSE_FEATURES, outputCol="features")
-    rf = RandomForestRegressor(labelCol="price", featuresCol="features", numTrees=50, featureSubsetStrategy="all",
-                               bootstrap=True, seed=42, maxDepth=FOREST_DEPTH, maxBins=FOREST_BINS,
-                               minInstancesPerNode=1, maxMemoryInMB=1024)
-    model = Pipeline(stages=[asm, rf]).fit(h.where(~F.col("_test")))
-    model.write().overwrite().save(f"{target}/model")
-    pred = model.transform(h.where(F.col("_test"))).select("sale_id", "price", F.col("prediction").alias("predicted"))
+    forest = fit_forest(h.where(~F.col("_test")), HOUSE_FEATURES, "price", "sale_id")
+    forest.save(f"{target}/model")
+    test = h.where(F.col("_test"))
+    pred = test.select("sale_id", "price").join(forest.predict(test, "sale_id"), "sale_id")
     pred.write.mode("overwrite").parquet(f"{target}/predictions")
     out = spark.read.parquet(f"{target}/predictions")
     M.regression_error(out, "price", "predicted").join(M.r2_score(out, "price", "predicted"), "rows").write.mode(

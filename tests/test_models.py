@@ -6,7 +6,10 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from orderlens.functions.columns import is_test
+from orderlens.operators import forest
 from orderlens.plans import models as J
+from orderlens.sources.tables import read_table
 from tests.conftest import sf_dir
 
 D = None
@@ -47,6 +50,49 @@ def test_house_price_forest(spark, scratch_dir):
     y = np.array([r["price"] for r in out])
     p = np.array([r["predicted"] for r in out])
     assert math.sqrt(np.mean((y - p) ** 2)) <= 0.5 * y.std()
+    train = [r["price"] for r in read_table(spark, _d(), "house_sales").where(~is_test(F.col("sale_id"))).collect()]
+    assert min(train) <= p.min() and p.max() <= max(train)
+    assert spark.read.parquet(f"{scratch_dir}/rf/model/subtrees").count() == 50
+
+
+def _plain_tree(X, y, w, x):
+    """The prediction of one row by a tree that tries every cut, built along the row's own path."""
+    mean = np.average(y, weights=w)
+    best, cut = ((y - mean) ** 2 * w).sum() - 1e-6, None
+    for j in range(X.shape[1]):
+        values = np.unique(X[:, j])
+        for a, b in zip(values, values[1:]):
+            low = X[:, j] <= a
+            left = sum(((y[s] - np.average(y[s], weights=w[s])) ** 2 * w[s]).sum() for s in (low, ~low))
+            if left < best - 1e-9:
+                best, cut = left, (j, (a + b) / 2)
+    if cut is None:
+        return mean
+    side = (X[:, cut[0]] <= cut[1]) == (x[cut[0]] <= cut[1])
+    return _plain_tree(X[side], y[side], w[side], x)
+
+
+def test_tree_tries_every_cut():
+    rng = np.random.default_rng(4)
+    X, y, w = np.round(rng.normal(size=(90, 3)), 1), rng.normal(size=90) * 100, rng.poisson(1.0, 90)
+    got = forest.tree_values(forest.grow_tree(X, y, w), X)
+    used = w > 0
+    assert np.allclose(got, [_plain_tree(X[used], y[used], w[used], x) for x in X])
+    constant = forest.grow_tree(X, np.full(90, 7.0), w)
+    assert constant["value"].tolist() == [7.0]
+
+
+def test_forest_in_parts_predicts_like_one_in_whole_trees(spark):
+    """With few rows a task the cluster cuts the upper levels; quality stays and rows keep their trees."""
+    rng = np.random.default_rng(6)
+    x = rng.random((3000, 2))
+    rows = spark.createDataFrame([(i, float(a), float(b), float(a * 10 + (b > 0.5) * 5)) for i, (a, b) in enumerate(x)], "id long, a double, b double, y double")
+    train, test = rows.where("id % 4 > 0"), rows.where("id % 4 = 0")
+    for size in (200, 1 << 18):  # an error of under one per cent of the variance
+        model = forest.fit_forest(train, ["a", "b"], "y", "id", trees=5, rows_per_task=size)
+        got = model.predict(test, "id").join(test, "id").toPandas()
+        assert len(got) == 750 and ((got["predicted"] - got["y"]) ** 2).mean() < 0.01 * got["y"].var()
+        assert (model.upper is None) == (size > 200)
 
 
 def _kmeans_cost(X, labels, C):

@@ -18,7 +18,7 @@ from orderlens.operators.prep import StandardScale
 from orderlens.operators.ranking import running_totals, split_roles, text_bucket
 from orderlens.plans.orders import _matrix
 from orderlens.session import artifact_dir
-from orderlens.sources.tables import OrderTables, read_table, risk_lines, spend_lines
+from orderlens.sources.tables import OrderTables, gross_lines, read_table, risk_lines
 
 _FITS: dict = {}
 
@@ -68,7 +68,7 @@ def reorder_prediction(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     target = out_dir or artifact_dir(spark, "reorder_prediction")
     t = OrderTables.load(spark, data_dir)
-    ds = O.reorder_dataset(O.customer_spend(spend_lines(t)), O.recent_order_label(t.customers, t.order_headers))
+    ds = O.reorder_dataset(O.customer_spend(gross_lines(t)), O.recent_order_label(t.customers, t.order_headers))
     roles = split_roles(ds, F.col("customer_id"), [F.col("customer_id")], text_bucket("customer_id"),
                         is_test(F.col("customer_id")))
     roles = roles.checkpoint()

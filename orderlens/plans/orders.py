@@ -13,7 +13,7 @@ from orderlens.functions.columns import discount_amount, net_amount, safe_ratio
 from orderlens.operators import orders as O
 from orderlens.operators import prep as P
 from orderlens.operators import windows as W
-from orderlens.sources.tables import (OrderTables, history_lines, risk_lines, spend_lines, unique_details,
+from orderlens.sources.tables import (OrderTables, gross_lines, history_lines, risk_lines, unique_details,
                                       unique_headers)
 
 HISTORY_COLUMNS = ["customer_id", "company_name", "order_id", "line_no", "order_date", "category_id",
@@ -47,7 +47,7 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer line count, gross spend and mean gross line value."""
-    return O.customer_spend(spend_lines(_t(spark, data_dir)))
+    return O.customer_spend(gross_lines(_t(spark, data_dir)))
 
 
 def recent_order_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def recent_order_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def reorder_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend totals with the recent-order label: the reorder model's training table."""
     t = _t(spark, data_dir)
-    return O.reorder_dataset(O.customer_spend(spend_lines(t)), O.recent_order_label(t.customers, t.order_headers))
+    return O.reorder_dataset(O.customer_spend(gross_lines(t)), O.recent_order_label(t.customers, t.order_headers))
 
 
 def customer_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def customer_category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five customers with the largest gross spend."""
-    return O.top_spenders(O.customer_spend(spend_lines(_t(spark, data_dir))))
+    return O.top_spenders(O.customer_spend(gross_lines(_t(spark, data_dir))))
 
 
 def line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +235,7 @@ def category_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spend(t: OrderTables) -> DataFrame:
-    return O.customer_spend(spend_lines(t))
+    return O.customer_spend(gross_lines(t))
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:

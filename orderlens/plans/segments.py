@@ -12,7 +12,7 @@ from orderlens.operators.neighbors import knn
 from orderlens.operators.prep import StandardScale
 from orderlens.operators.ranking import global_position
 from orderlens.session import artifact_dir
-from orderlens.sources.tables import OrderTables, spend_lines
+from orderlens.sources.tables import OrderTables, gross_lines
 
 SPEND_FEATURES = ["total_orders", "total_spent", "avg_order_value"]
 SCALED = [c + "_scaled" for c in SPEND_FEATURES]
@@ -21,7 +21,7 @@ MIN_SAMPLES = 3
 
 def spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per customer, written out once: scaling, the index and its queries all read this small table."""
-    return O.customer_spend(spend_lines(OrderTables.load(spark, data_dir))).checkpoint()
+    return O.customer_spend(gross_lines(OrderTables.load(spark, data_dir))).checkpoint()
 
 
 def scaled_points(spend: DataFrame) -> DataFrame:

@@ -86,6 +86,13 @@ def spend_lines(t: OrderTables) -> DataFrame:
             .withColumn("discount_amount", discount_amount()))
 
 
+def gross_lines(t: OrderTables) -> DataFrame:
+    """Spend lines with customer_id and `gross` alone: spend totals read and shuffle nothing else."""
+    headers = unique_headers(t, ("order_id", "customer_id")).join(t.customers.select("customer_id"), "customer_id")
+    lines = unique_details(t, ("order_id", "line_no", "unit_price", "quantity"))
+    return lines.join(headers, "order_id").select("customer_id", gross_amount().alias("gross"))
+
+
 def risk_lines(t: OrderTables) -> DataFrame:
     """Spend lines whose product exists; category_id may be null or unknown."""
     products = F.broadcast(t.products.select("product_id", "category_id"))

@@ -1,5 +1,6 @@
 """Order jobs against their reference SQL at scale 0.01, and on the table copy with odd rows."""
 
+import numpy as np
 import pytest
 
 from orderlens.plans import orders as J
@@ -61,3 +62,16 @@ CASES = [
 def test_order_job_matches_sql(spark, fn, sql, key, sf):
     d = sf_dir(sf)
     assert_same(fn(spark, d), duck(d), sql, key, rel=1e-7, abs_=1e-6)
+
+
+def test_approximate_quantiles_rank_close_to_the_exact_ones(spark):
+    d = sf_dir("sf0.01")
+    got = {(r["column_name"], r["p"]): r["value"] for r in J.approx_line_quantiles(spark, d).collect()}
+    lines = J.lines_with_profile(spark, d).toPandas()
+    exact = {r["column_name"] for r in J.line_quantiles(spark, d).collect()}
+    assert len(got) == 6 and {c for c, _ in got} == exact
+    for (column, p), value in got.items():
+        values = np.sort(lines[column].to_numpy())
+        first, last = np.searchsorted(values, value), np.searchsorted(values, value, side="right") - 1
+        assert first <= last  # one of the column's own values
+        assert first - 0.01 * len(values) <= (len(values) - 1) * p <= last + 0.01 * len(values)

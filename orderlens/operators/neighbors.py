@@ -113,9 +113,14 @@ def _meet(visits: DataFrame, index: NeighborIndex, qx: Sequence[str], px: Sequen
     """
     spark = visits.sparkSession
     tasks = [(r["_box"], -(-r["count"] // QUERIES_PER_TASK)) for r in visits.groupBy("_box").count().collect()]
-    shares = lambda: F.broadcast(spark.createDataFrame(tasks, "_box int, _tasks long"))  # at most one row per box
-    mine = visits.join(shares(), "_box").select("_box", *qx, F.pmod(F.xxhash64(*qx), "_tasks").alias("_task"))
-    visited = index.points.where(F.col("_box").isin([b for b, _ in tasks])).join(shares(), "_box").select(
+
+    def shared(table: DataFrame) -> DataFrame:
+        if len(tasks) == 1:
+            return table.withColumn("_tasks", F.lit(tasks[0][1]).cast("long"))
+        return table.join(F.broadcast(spark.createDataFrame(tasks, "_box int, _tasks long")), "_box")  # at most one row per box
+
+    mine = shared(visits).select("_box", *qx, F.pmod(F.xxhash64(*qx), "_tasks").alias("_task"))
+    visited = shared(index.points.where(F.col("_box").isin([b for b, _ in tasks]))).select(
         "_box", *px, "_ids", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_tasks") - 1)).alias("_task"))
 
     def search(asked: pa.Table, points: pa.Table) -> pa.Table:

@@ -27,6 +27,27 @@ def customer_spend(spend: DataFrame) -> DataFrame:
     return agg.withColumn("avg_order_value", F.col("total_spent") / F.col("total_orders"))
 
 
+def cohort_retention(spend: DataFrame) -> DataFrame:
+    """Per month of first purchase and month since: how many of the cohort buy, and for how much.
+
+    Lines shrink to one row per customer and month before anything else is shuffled; the
+    cohort table itself has one row per pair of months.  Months without a buyer are filled in.
+    """
+    month = F.year("order_date") * 12 + F.month("order_date") - 1
+    bought = spend.where(F.col("order_date").isNotNull()).groupBy("customer_id", month.alias("month")).agg(F.sum("net").alias("net"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    cells = (bought.select(first.alias("first"), "month", "net").groupBy("first", "month")
+             .agg(F.count(F.lit(1)).alias("active"), F.sum("net").alias("net")).checkpoint())
+    last = latest_date(cells, "month")
+    grid = cells.where(F.col("first") == F.col("month")).select(
+        "first", F.col("active").alias("customers"), F.explode(F.sequence("first", F.lit(last).cast("int"))).alias("month"))
+    active = F.coalesce("active", F.lit(0)).cast("long")
+    return grid.join(cells, ["first", "month"], "left").select(
+        F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)).alias("cohort"),
+        (F.col("month") - F.col("first")).cast("int").alias("months_since"), "customers", active.alias("active_customers"),
+        (active / F.col("customers")).alias("retention"), F.coalesce("net", F.lit(0.0)).alias("net_spend"))
+
+
 def latest_date(df: DataFrame, col: str = "order_date"):
     """The latest non-null date of a column (a one-row aggregate)."""
     return df.agg(F.max(col)).first()[0]

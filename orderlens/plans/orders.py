@@ -13,8 +13,8 @@ from orderlens.functions.columns import discount_amount, net_amount, safe_ratio
 from orderlens.operators import orders as O
 from orderlens.operators import prep as P
 from orderlens.operators import windows as W
-from orderlens.sources.tables import (OrderTables, gross_lines, history_lines, risk_lines, unique_details,
-                                      unique_headers)
+from orderlens.sources.tables import (OrderTables, gross_lines, history_lines, risk_lines, spend_lines,
+                                      unique_details, unique_headers)
 
 HISTORY_COLUMNS = ["customer_id", "company_name", "order_id", "line_no", "order_date", "category_id",
                    "category_name", "total_amount"]
@@ -50,6 +50,11 @@ def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.customer_spend(gross_lines(_t(spark, data_dir)))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers followed by the month of their first purchase: buyers and net spend in each later month."""
+    return O.cohort_retention(spend_lines(_t(spark, data_dir)))
+
+
 def recent_order_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with an order in the six months before the latest order date."""
     t = _t(spark, data_dir)

@@ -53,6 +53,20 @@ spend_totals AS (SELECT customer_id, total_orders, total_spent, total_spent / to
 CUSTOMER_SPEND_SQL = "WITH " + _LINES + "," + _CUSTOMER_SPEND + """
 SELECT customer_id, total_orders, total_spent, avg_order_value FROM spend_totals"""
 
+COHORT_RETENTION_SQL = "WITH " + _LINES + """,
+bought AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, sum(net) AS net
+           FROM spend WHERE order_date IS NOT NULL GROUP BY ALL),
+cohorts AS (SELECT customer_id, min(month) AS cohort FROM bought GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS customers FROM cohorts GROUP BY cohort),
+months AS (SELECT s.cohort, s.customers, CAST(m.month AS DATE) AS month
+           FROM sizes s, (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM bought) m
+           WHERE m.month >= s.cohort)
+SELECT m.cohort, CAST(date_diff('month', m.cohort, m.month) AS INTEGER) AS months_since, m.customers,
+       count(b.customer_id) AS active_customers, count(b.customer_id) / m.customers AS retention,
+       coalesce(sum(b.net), 0) AS net_spend
+FROM months m LEFT JOIN (SELECT * FROM bought JOIN cohorts USING (customer_id)) b ON b.cohort = m.cohort AND b.month = m.month
+GROUP BY m.cohort, m.month, m.customers"""
+
 _RECENT = """
 mx AS (SELECT max(order_date) AS max_date FROM order_headers),
 recent AS (SELECT DISTINCT o.customer_id FROM order_headers o, mx

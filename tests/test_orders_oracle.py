@@ -13,6 +13,7 @@ CASES = [
     (J.rejected_order_lines, S.REJECTED_ORDER_LINES_SQL, ["order_id", "line_no"]),
     (J.order_lines, S.ORDER_LINES_SQL, ["order_id", "line_no"]),
     (J.customer_spend, S.CUSTOMER_SPEND_SQL, ["customer_id"]),
+    (J.cohort_retention, S.COHORT_RETENTION_SQL, ["cohort", "months_since"]),
     (J.recent_order_label, S.RECENT_ORDER_LABEL_SQL, ["customer_id"]),
     (J.reorder_dataset, S.REORDER_DATASET_SQL, ["customer_id"]),
     (J.customer_category_summary, S.CUSTOMER_CATEGORY_SUMMARY_SQL, ["customer_id", "category_id"]),

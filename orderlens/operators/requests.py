@@ -69,13 +69,14 @@ def _problem(v: Column, field: str, value: Column) -> Column:
             .when(value.isNull(), F.lit(f"invalid {field}")))
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, *more: str) -> DataFrame:
     """request_id, endpoint, valid, error and the typed fields of each endpoint.
 
-    Fields of the other endpoint, and all fields of an invalid request, are null.
+    Fields of the other endpoint, and all fields of an invalid request, are null.  `more`
+    names further columns to carry along.
     """
     v = F.try_parse_json(F.col("body"))
-    df = requests.select("request_id", "endpoint", v.alias("_v"))
+    df = requests.select("request_id", "endpoint", *more, v.alias("_v"))
     v = F.col("_v")
     credit = {"age": strict_int(v, "age"), "income": number(v, "income"),
               "credit_score": strict_int(v, "credit_score"), "has_default": strict_int(v, "has_default")}
@@ -96,4 +97,4 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         F.when(ok_c, credit["age"]).alias("age"), F.when(ok_c, credit["income"]).alias("income"),
         F.when(ok_c, credit["credit_score"]).alias("credit_score"),
         F.when(ok_c, credit["has_default"]).alias("has_default"),
-        F.when(ok_h, hiring["school"]).alias("school"), F.when(ok_h, hiring["year"]).alias("year"))
+        F.when(ok_h, hiring["school"]).alias("school"), F.when(ok_h, hiring["year"]).alias("year"), *more)

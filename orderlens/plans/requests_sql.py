@@ -35,3 +35,36 @@ SELECT request_id, endpoint, ok AS valid, CASE WHEN ok THEN NULL ELSE 'rejected'
   CASE WHEN ok AND endpoint = 'credit' THEN has_default END AS has_default,
   CASE WHEN ok AND endpoint = 'hiring' THEN school END AS school, CASE WHEN ok AND endpoint = 'hiring' THEN year END AS year
 FROM v"""
+
+REQUEST_DRIFT_SQL = "WITH checked AS (" + REQUEST_VALIDATION_SQL + """),
+months AS (SELECT DISTINCT request_id, CAST(date_trunc('month', received_at) AS DATE) AS month FROM score_requests),
+wide AS (SELECT * FROM checked JOIN months USING (request_id) WHERE valid),
+sent AS (
+  SELECT endpoint, month, 'age' AS feature, CAST(age AS DOUBLE) AS value FROM wide WHERE endpoint = 'credit'
+  UNION ALL SELECT endpoint, month, 'income', income FROM wide WHERE endpoint = 'credit'
+  UNION ALL SELECT endpoint, month, 'credit_score', credit_score FROM wide WHERE endpoint = 'credit'
+  UNION ALL SELECT endpoint, month, 'has_default', has_default FROM wide WHERE endpoint = 'credit'
+  UNION ALL SELECT endpoint, month, 'school', school FROM wide WHERE endpoint = 'hiring'
+  UNION ALL SELECT endpoint, month, 'year', year FROM wide WHERE endpoint = 'hiring'),
+train AS (
+  SELECT 'credit' AS endpoint, 'age' AS feature, CAST(age AS DOUBLE) AS value FROM credit_applications
+  UNION ALL SELECT 'credit', 'income', income FROM credit_applications
+  UNION ALL SELECT 'credit', 'credit_score', credit_score FROM credit_applications
+  UNION ALL SELECT 'credit', 'has_default', has_default FROM credit_applications
+  UNION ALL SELECT 'hiring', 'school', school FROM candidates WHERE hired IS NOT NULL
+  UNION ALL SELECT 'hiring', 'year', years_experience FROM candidates WHERE hired IS NOT NULL),
+s AS (SELECT endpoint, month, feature, count(*) AS requests, avg(value) AS request_mean FROM sent GROUP BY ALL),
+t AS (SELECT endpoint, feature, count(*) AS total, avg(value) AS training_mean FROM train GROUP BY ALL),
+spots AS (SELECT endpoint, feature, value FROM sent UNION SELECT endpoint, feature, value FROM train),
+sn AS (SELECT endpoint, month, feature, value, count(*) AS n FROM sent GROUP BY ALL),
+tn AS (SELECT endpoint, feature, value, count(*) AS n FROM train GROUP BY ALL),
+steps AS (
+  SELECT s.endpoint, s.month, s.feature,
+         sum(coalesce(sn.n, 0)) OVER w / s.requests - sum(coalesce(tn.n, 0)) OVER w / t.total AS gap
+  FROM s JOIN spots p USING (endpoint, feature) LEFT JOIN t USING (endpoint, feature)
+  LEFT JOIN sn ON sn.endpoint = s.endpoint AND sn.month = s.month AND sn.feature = s.feature AND sn.value = p.value
+  LEFT JOIN tn ON tn.endpoint = s.endpoint AND tn.feature = s.feature AND tn.value = p.value
+  WINDOW w AS (PARTITION BY s.endpoint, s.month, s.feature ORDER BY p.value))
+SELECT s.endpoint, s.month, s.feature, s.requests, s.request_mean, t.training_mean, max(abs(k.gap)) AS drift
+FROM s LEFT JOIN t USING (endpoint, feature) JOIN steps k ON k.endpoint = s.endpoint AND k.month = s.month AND k.feature = s.feature
+GROUP BY ALL"""

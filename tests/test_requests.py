@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.operators.drift import feature_drift
 from orderlens.operators.requests import validate_requests
 from orderlens.plans import requests as J
 from orderlens.plans import requests_sql as S
@@ -19,6 +20,20 @@ def test_request_validation_matches_sql(spark, sf, scratch_dir):
     assert_same(got, duck(d), S.REQUEST_VALIDATION_SQL, ["request_id"])
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_request_drift_matches_sql(spark, sf):
+    d = sf_dir(sf)
+    assert_same(J.request_drift(spark, d), duck(d), S.REQUEST_DRIFT_SQL, ["endpoint", "month", "feature"])
+
+
+def test_drift_of_equal_shares_and_without_training_rows(spark):
+    sent = spark.createDataFrame([("a", 1, "x", v) for v in (1.0, 2.0)] + [("a", 2, "x", 5.0), ("b", 1, "x", 1.0)],
+                                 "endpoint string, month int, feature string, value double")
+    training = spark.createDataFrame([("a", "x", v) for v in (1.0, 2.0, 1.0, 2.0)], "endpoint string, feature string, value double")
+    got = {(r["endpoint"], r["month"]): (r["requests"], r["training_mean"], r["drift"]) for r in feature_drift(sent, training).collect()}
+    assert got == {("a", 1): (2, 1.5, 0.0), ("a", 2): (1, 1.5, 1.0), ("b", 1): (1, None, None)}
+
+
 def test_hand_made_bodies(spark):
     # made-up request bodies for the test
     rows = [

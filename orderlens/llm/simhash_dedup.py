@@ -154,10 +154,11 @@ def distinct_documents(docs: DataFrame, words: int = 4, distance: int = 4) -> Da
     """docs with one document of each near-duplicate group: the smallest doc_id, null ids last.
 
     Texts decide, not ids: different texts stay even if they share a doc_id or have none.
+    Further columns are kept, whatever their names.
     """
     prepare(docs.sparkSession)
-    kept = grouped(fingerprints(docs, words).checkpoint(), distance).select(F.col("first.row").alias("_row")).distinct()
-    return docs.withColumn("_row", row_key()).join(kept, "_row").dropDuplicates(["_row"]).select(*docs.columns)
+    kept = grouped(fingerprints(docs, words).checkpoint(), distance).select("first.row").distinct()
+    return docs.select(F.struct("*").alias("doc"), row_key().alias("row")).join(kept, "row").dropDuplicates(["row"]).select("doc.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from orderlens.operators import metrics as M
 from orderlens.operators import orders as O
 from orderlens.operators.explain import shap_fn
 from orderlens.operators.network import (NetSpec, Scaler, load_network, params_table, score_fn,
-                                         train_networks)
+                                         train_networks, train_with_summed_gradients)
 from orderlens.operators.prep import StandardScale
 from orderlens.operators.ranking import running_totals, split_roles, text_bucket
 from orderlens.plans.orders import _matrix
@@ -108,35 +108,33 @@ def reorder_prediction(spark: SparkSession, data_dir: str, out_dir: str | None =
 # ---------------------------------------------------------------- house price network
 
 HOUSE_FEATURES = ["area", "rooms", "building_age", "location_score"]
-HOUSE_SPEC = NetSpec(hidden=[10], output="linear", loss="mse")
+HOUSE_SPEC = NetSpec(hidden=[10], output="linear", loss="mse", lr=0.03)
 
 
-def house_price_network(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 500,
-                        sync_every: int = 25) -> DataFrame:
+def house_price_network(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 500) -> DataFrame:
     """One-hidden-layer (10 ReLU) regression network with scaled inputs and target.
 
-    Predictions are mapped back to price units.  Learns from all rows; their parts
-    synchronise every `sync_every` epochs (one Spark job each), and with one part this is
-    plain mini-batch Adam.  Saves the weights with both scalers.
+    Predictions are mapped back to price units.  Learns from all rows: every Adam step
+    follows the gradient of all of them.  Saves the weights with both scalers.
     """
     target = out_dir or artifact_dir(spark, "house_price_network")
     h = read_table(spark, data_dir, "house_sales").withColumn("_test", is_test(F.col("sale_id")))
     train = h.where(~F.col("_test"))
     ysc = StandardScale.fit(train, ["price"])
     ym, ys = ysc.mean["price"], ysc.scale["price"]
-    rows = h.select("sale_id", "price", "_test",
-                    F.array(*[F.col(c).cast("double") for c in HOUSE_FEATURES]).alias("x"),
-                    F.array((F.col("price") - F.lit(ym)) / F.lit(ys)).alias("y"),
-                    F.array(F.when(F.col("_test"), F.lit(2)).otherwise(F.lit(0))).alias("role"),
-                    F.array(F.lit(1.0)).alias("w"), F.xxhash64("sale_id").alias("_part"),
+    rows = h.select("sale_id", "price", "_test", F.array(*[F.col(c).cast("double") for c in HOUSE_FEATURES]).alias("x"),
+                    ((F.col("price") - F.lit(ym)) / F.lit(ys)).alias("y"), F.xxhash64("sale_id").alias("_part"),
                     split_hash(F.col("sale_id")).alias("_key"))
-    fit = train_networks(rows, HOUSE_SPEC, len(HOUSE_FEATURES), 1, epochs, sync_every=sync_every)
-    params_table(spark, fit.params[0]).write.mode("overwrite").parquet(f"{target}/model")
-    _save_scaler(spark, fit.scalers[0], HOUSE_FEATURES, f"{target}/input_scaler")
+    xsc = StandardScale.fit(train, HOUSE_FEATURES)
+    mean, scale = (np.array([own[c] for c in HOUSE_FEATURES]) for own in (xsc.mean, xsc.scale))
+    scaler = Scaler(mean, mean, scale)
+    params = train_with_summed_gradients(rows.where(~F.col("_test")), HOUSE_SPEC, scaler, epochs)
+    params_table(spark, params).write.mode("overwrite").parquet(f"{target}/model")
+    _save_scaler(spark, scaler, HOUSE_FEATURES, f"{target}/input_scaler")
     spark.createDataFrame([("price", ym, ys)], "feature string, mean double, scale double").write.mode(
         "overwrite").parquet(f"{target}/target_scaler")
     test = rows.where(F.col("_test")).select("sale_id", "price", "x")
-    scored = test.mapInPandas(score_fn(HOUSE_SPEC, fit.params, fit.scalers, 4, ["sale_id", "price"]),
+    scored = test.mapInPandas(score_fn(HOUSE_SPEC, [params], [scaler], 4, ["sale_id", "price"]),
                               "sale_id long, price double, p array<double>")
     return scored.select("sale_id", "price", (F.col("p")[0] * F.lit(ys) + F.lit(ym)).alias("predicted"))
 

@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators.explain import deeplift
-from orderlens.operators.network import NetSpec, _grads, init_params, losses, predict, train_networks
+from orderlens.operators.network import (NetSpec, Scaler, _adam_step, _grads, init_params, losses, predict, train_networks,
+                                         train_with_summed_gradients)
 from orderlens.plans import networks as J
 from tests.conftest import sf_dir
 
@@ -197,3 +199,20 @@ def test_training_does_not_depend_on_the_placement_of_rows(spark):
     df = df.select("x", "y", F.array(F.lit(0)).alias("role"), F.array(F.lit(1.0)).alias("w"), F.xxhash64("_key").alias("_part"), "_key")
     fits = [train_networks(df.repartition(n), NetSpec([4]), 2, 1, epochs=2, rows_per_part=2000).params[0] for n in (2, 7)]
     assert all(np.allclose(a, b, atol=1e-9) for a, b in zip(*fits))
+
+
+@pytest.mark.parametrize("rows_per_task", [1000, 50_000])
+def test_summed_gradients_equal_a_fit_on_one_machine(spark, rows_per_task):
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(20_000, 3))
+    y = np.abs(X[:, 0]) + 2 * X[:, 1]
+    df = spark.createDataFrame(pd.DataFrame({"x": X.tolist(), "y": y, "_key": range(len(y)), "_part": range(len(y))}))
+    spec = NetSpec([6], "linear", loss="mse", lr=0.01)
+    scaler = Scaler(np.zeros(3), np.zeros(3), np.ones(3))
+    got = train_with_summed_gradients(df, spec, scaler, epochs=30, seed=3, rows_per_task=rows_per_task)
+    params = init_params(spec, 3, 3)
+    m, v = ([np.zeros_like(a) for a in params] for _ in range(2))
+    for t in range(1, 31):
+        _adam_step(spec, params, m, v, t, _grads(spec, params, X, y, np.ones(len(y)), None))
+    for a, b in zip(got, params):
+        np.testing.assert_allclose(a, b, atol=1e-8)

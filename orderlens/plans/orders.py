@@ -13,6 +13,7 @@ from orderlens.functions.columns import discount_amount, net_amount, safe_ratio
 from orderlens.operators import orders as O
 from orderlens.operators import prep as P
 from orderlens.operators import windows as W
+from orderlens.operators.recommend import recommend
 from orderlens.sources.tables import (OrderTables, gross_lines, history_lines, risk_lines, spend_lines,
                                       unique_details, unique_headers)
 
@@ -55,6 +56,16 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.cohort_retention(spend_lines(_t(spark, data_dir)))
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten products per customer that they never bought, by what customers with the same purchases buy."""
+    t = _t(spark, data_dir)
+    products = t.products.select("product_id", "discontinued").distinct()
+    orders = t.order_headers.select("order_id", "customer_id").distinct().join(t.customers.select("customer_id").distinct(), "customer_id")
+    purchases = (t.order_details.select("order_id", "product_id").distinct().join(orders, "order_id")
+                 .select("customer_id", "product_id").distinct().join(products.select("product_id"), "product_id", "left_semi"))
+    return recommend(purchases, products)
+
+
 def recent_order_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with an order in the six months before the latest order date."""
     t = _t(spark, data_dir)

@@ -67,6 +67,21 @@ SELECT m.cohort, CAST(date_diff('month', m.cohort, m.month) AS INTEGER) AS month
 FROM months m LEFT JOIN (SELECT * FROM bought JOIN cohorts USING (customer_id)) b ON b.cohort = m.cohort AND b.month = m.month
 GROUP BY m.cohort, m.month, m.customers"""
 
+PRODUCT_RECOMMENDATIONS_SQL = "WITH " + _LINES + """,
+bought AS (SELECT DISTINCT customer_id, product_id FROM risk),
+buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY product_id),
+alike AS (SELECT a.product_id AS a, b.product_id AS b, count(*) AS n
+          FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY ALL),
+kin AS (SELECT a, b, alike.n / sqrt(CAST(x.n AS DOUBLE) * y.n) AS similarity
+            FROM alike JOIN buyers x ON x.product_id = a JOIN buyers y ON y.product_id = b),
+scores AS (SELECT o.customer_id, s.b AS product_id, round(sum(s.similarity), 6) AS score
+           FROM bought o JOIN kin s ON o.product_id = s.a GROUP BY ALL),
+fresh AS (SELECT s.* FROM scores s JOIN (SELECT DISTINCT product_id FROM products WHERE discontinued = 0) USING (product_id)
+         ANTI JOIN bought USING (customer_id, product_id) WHERE score > 0)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS INT) AS position,
+       product_id, score
+FROM fresh QUALIFY position <= 10"""
+
 _RECENT = """
 mx AS (SELECT max(order_date) AS max_date FROM order_headers),
 recent AS (SELECT DISTINCT o.customer_id FROM order_headers o, mx

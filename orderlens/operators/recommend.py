@@ -11,19 +11,24 @@ from orderlens.session import ship_package
 
 
 def _shared_buyers(baskets: DataFrame, size: int) -> DataFrame:
-    """For every two products (by number, both orders, a product with itself too) the customers who bought both."""
+    """One row per product bought (a, by number): the customers who also bought each product, as one block of 32-bit counts."""
     def count(batches):
-        total = np.zeros((size, size))
+        total = np.zeros((size, size), "i4")
         for pdf in batches:
             for at in range(0, len(pdf), 1024):
                 own = _purchases(pdf["bought"].iloc[at:at + 1024], size)
-                total += own.T @ own
-        a, b = np.nonzero(total)
-        for at in range(0, len(a), 1 << 18):
-            i, j = a[at:at + (1 << 18)], b[at:at + (1 << 18)]
-            yield pd.DataFrame({"a": i, "b": j, "buyers": total[i, j].astype("int64")})
+                total += (own.T @ own).astype("i4")
+        for at in range(0, size, 256):
+            rows = at + np.flatnonzero(total[at:at + 256].any(axis=1))
+            yield pd.DataFrame({"a": rows, "buyers": [total[i].tobytes() for i in rows]})
 
-    return baskets.mapInPandas(count, "a int, b int, buyers long").groupBy("a", "b").agg(F.sum("buyers").alias("buyers"))
+    def add(pdf):
+        total = np.zeros(size, "i4")
+        for own in pdf["buyers"]:
+            total += np.frombuffer(own, "i4")
+        return pd.DataFrame({"a": pdf["a"].iloc[:1], "buyers": [total.tobytes()]})
+
+    return baskets.mapInPandas(count, "a int, buyers binary").groupBy("a").applyInPandas(add, "a int, buyers binary")
 
 
 def _purchases(lists: pd.Series, size: int) -> np.ndarray:
@@ -40,8 +45,8 @@ def recommend(purchases: DataFrame, products: DataFrame, top: int = 10, dense_li
     `purchases` holds distinct (customer_id, product_id), `products` each product_id once with `discontinued`.
     Two products are as similar as their shared buyers over the root of both buyer counts' product.
     Work grows with the customers: each partition counts shared buyers as a matrix product, and
-    scores its customers against the similarity matrix, which is broadcast for catalogues of up to
-    `dense_limit` products (128 MB).  Larger catalogues join purchases with similar products instead.
+    scores its customers against these counts, which are broadcast for catalogues of up to
+    `dense_limit` products (64 MB).  Larger catalogues join purchases with similar products instead.
     """
     spark = purchases.sparkSession
     ship_package(spark)
@@ -51,18 +56,20 @@ def recommend(purchases: DataFrame, products: DataFrame, top: int = 10, dense_li
     ids, size = np.array([p for p, _ in catalogue], "int64"), len(catalogue)
     numbers = spark.createDataFrame([(int(p), i) for i, p in enumerate(ids)], "product_id long, number int")
     baskets = purchases.join(F.broadcast(numbers), "product_id").groupBy("customer_id").agg(F.collect_list("number").alias("bought")).checkpoint()
-    shared, found = np.zeros((size, size)), _shared_buyers(baskets, size).toPandas()
-    shared[found["a"], found["b"]] = found["buyers"]
-    root = np.sqrt(np.maximum(np.diag(shared), 1))
-    similar = spark.sparkContext.broadcast(shared / np.outer(root, root))
+    shared = np.zeros((size, size), "i4")
+    for row in _shared_buyers(baskets, size).toLocalIterator():
+        shared[row["a"]] = np.frombuffer(row["buyers"], "i4")
+    shared = spark.sparkContext.broadcast(shared)
     offered = np.array([d == 0 for _, d in catalogue], bool)
 
     def score(batches):
+        root = np.sqrt(np.maximum(np.diag(shared.value), 1))
+        similar = shared.value / np.outer(root, root)
         for pdf in batches:
             for at in range(0, len(pdf), 1024):
                 part = pdf.iloc[at:at + 1024]
                 own = _purchases(part["bought"], size)
-                scores = np.where((own == 0) & offered, np.round(own @ similar.value, 6), 0)
+                scores = np.where((own == 0) & offered, np.round(own @ similar, 6), 0)
                 best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
                 value = np.take_along_axis(scores, best, 1)
                 row, position = np.nonzero(value > 0)

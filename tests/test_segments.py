@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from orderlens.operators import boxes, density
-from orderlens.operators.density import dbscan, knee
+from orderlens.operators.density import connected_components, dbscan, knee
 from orderlens.operators.neighbors import NeighborIndex, index_points, knn, search_index
 from orderlens.plans import segments as J
 from tests.conftest import sf_dir
@@ -213,3 +213,21 @@ def test_saved_index_of_many_boxes_equals_brute_force(spark, tmp_path):
         got.setdefault(r["id"], []).append((r["rank"], r["nid"], r["distance"]))
     for a, lst in brute_knn(pts, 5).items():
         assert [(b, pytest.approx(x)) for _, b, x in sorted(got[a])] == [(b, x) for x, b in lst]
+
+
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_long_chains_become_one_component_in_few_jobs(spark, coalesce):
+    ids = np.random.default_rng(3).permutation(2000).tolist()
+    pairs = [*zip(ids[:-1], ids[1:]), (5000, 4000), (4000, 4500), (7, 7)]
+    edges = spark.createDataFrame([*pairs, *((b, a) for a, b in pairs)], "src long, dst long")
+    nodes = spark.createDataFrame([(i,) for i in [*ids, 4000, 4500, 5000, 6000]], "_node long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    spark.sparkContext.setJobGroup(group := f"chains-{coalesce}", "")
+    try:
+        got = {r["_node"]: r["_label"] for r in connected_components(nodes, edges).collect()}
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert got == {**dict.fromkeys(ids, 0), 4000: 4000, 4500: 4000, 5000: 4000, 6000: 6000}
+    assert jobs <= 12 or coalesce == "false"

@@ -1,6 +1,7 @@
 """Neighbour search, knee and DBSCAN against brute force on small hand-made points and the tables."""
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -118,6 +119,15 @@ def test_knee_equals_walk(spark, seed):
     assert got["eps"] == d[got["knee_position"]]
 
 
+def test_knee_of_a_long_curve_takes_time_in_proportion(spark):
+    """Reading all later positions again for each one took over 30 seconds here."""
+    d = np.sort(np.random.default_rng(5).exponential(1.0, 20_000)).tolist()
+    curve = spark.createDataFrame(list(enumerate(d)), "position long, k_distance double").coalesce(1).checkpoint()
+    began = time.monotonic()
+    assert knee(curve).first()["knee_position"] == brute_knee(d)
+    assert time.monotonic() - began < 15
+
+
 def test_segmentation_on_tables(spark, scratch_dir):
     d = sf_dir("sf0.01")
     pts = J.scaled_points(J.spend_totals(spark, d)).collect()

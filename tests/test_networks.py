@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.operators import network
 from orderlens.operators.explain import deeplift
 from orderlens.operators.network import (NetSpec, Scaler, _adam_step, _grads, init_params, losses, predict, train_networks,
                                          train_with_summed_gradients)
@@ -216,3 +217,28 @@ def test_summed_gradients_equal_a_fit_on_one_machine(spark, rows_per_task):
         _adam_step(spec, params, m, v, t, _grads(spec, params, X, y, np.ones(len(y)), None))
     for a, b in zip(got, params):
         np.testing.assert_allclose(a, b, atol=1e-8)
+
+
+def test_losses_on_large_tables_take_few_passes(spark, monkeypatch):
+    """Rounds are trained ahead of each pass over all rows, which changes neither the history nor the weights kept."""
+    rng = np.random.default_rng(3)
+    X = rng.normal(size=(3000, 2))
+    y, role = (X[:, 0] + rng.normal(0, 1, 3000) > 0).astype(float), rng.integers(0, 3, 3000)
+    rows = [([float(a), None if i % 50 == 0 else float(b)], [float(t)], [int(r)], [1.0], i * 7919, i) for i, ((a, b), t, r) in enumerate(zip(X, y, role))]
+    df = spark.createDataFrame(rows, "x array<double>, y array<double>, role array<int>, w array<double>, _part long, _key long").checkpoint()
+    passes, measure = [], network._measure
+    monkeypatch.setattr(network, "_measure", lambda *a: passes.append(1) or measure(*a))
+    spec, fits = NetSpec([4], lr=0.05), []
+    for ahead in (1, 8):
+        passes.clear()
+        monkeypatch.setattr(network, "AHEAD", ahead)
+        fits.append(train_networks(df, spec, 2, 1, 9, patience=3, rows_per_part=1024, max_rows=1000))
+    one, fit = fits
+    epochs = len(fit.history[0])
+    assert one.history == fit.history and all((a == b).all() for a, b in zip(one.params[0], fit.params[0]))
+    assert epochs == min(9, fit.best_epoch[0] + 3) and len(passes) == epochs // 8 + 1
+    X[::50, 1] = np.nan
+    best = fit.history[0][fit.best_epoch[0] - 1]
+    for r, name in ((0, "loss"), (1, "val_loss")):
+        p = predict(spec, fit.params[0], fit.scalers[0].apply(X[role == r]))
+        assert best[name] == pytest.approx(losses(spec, p, y[role == r]).mean(), rel=1e-5)

@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens import session
 from orderlens.plans import applicants, orders
+from orderlens.sources.tables import OrderTables, spend_lines
 from tests.conftest import sf_dir
 from tests.oracle import _sort_key, rows_of_spark
 
@@ -37,3 +39,13 @@ def test_same_result_after_reshuffle(spark, reshuffled, fn):
                 assert abs(u - v) <= 1e-9 * max(1.0, abs(u))
             else:
                 assert u == v
+
+
+def test_tasks_grow_in_number_not_in_size(spark, monkeypatch):
+    """Order lines are joined in as many tasks as they fill, however few partitions shuffles have by default."""
+    monkeypatch.setattr(session, "PIECE_BYTES", 1 << 16)
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", "2")
+    own.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+    lines = spend_lines(OrderTables.load(own, sf_dir("sf0.01"))).checkpoint()
+    assert lines.rdd.getNumPartitions() > 4

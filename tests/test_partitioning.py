@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens import session
 from orderlens.plans import applicants, orders
-from orderlens.sources.tables import OrderTables, spend_lines
+from orderlens.sources.tables import OrderTables, read_table, spend_lines
 from tests.conftest import sf_dir
 from tests.oracle import _sort_key, rows_of_spark
 
@@ -49,3 +49,9 @@ def test_tasks_grow_in_number_not_in_size(spark, monkeypatch):
     own.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
     lines = spend_lines(OrderTables.load(own, sf_dir("sf0.01"))).checkpoint()
     assert lines.rdd.getNumPartitions() > 4
+
+
+def test_tasks_read_bounded_pieces_of_files(spark, monkeypatch):
+    monkeypatch.setattr(session, "INPUT_BYTES", 1 << 16)
+    details = read_table(spark.newSession(), sf_dir("sf0.01"), "order_details")
+    assert details.rdd.getNumPartitions() > 4

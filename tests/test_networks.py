@@ -242,3 +242,29 @@ def test_losses_on_large_tables_take_few_passes(spark, monkeypatch):
     for r, name in ((0, "loss"), (1, "val_loss")):
         p = predict(spec, fit.params[0], fit.scalers[0].apply(X[role == r]))
         assert best[name] == pytest.approx(losses(spec, p, y[role == r]).mean(), rel=1e-5)
+
+
+def test_history_without_training_losses_keeps_the_same_weights(spark):
+    """Early stopping follows the validation loss alone, so leaving out training rows changes nothing else."""
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(2000, 2))
+    rows = [([float(a), float(b)], [float(a > 0)] * 2, [i % 3, (i + 1) % 3], [1.0, 1.0], i * 7919, i) for i, (a, b) in enumerate(X)]
+    df = spark.createDataFrame(rows, "x array<double>, y array<double>, role array<int>, w array<double>, _part long, _key long").checkpoint()
+    full, short = (train_networks(df, NetSpec([4], lr=0.05), 2, 2, 4, patience=2, max_rows=1000, training_losses=t) for t in (True, False))
+    for k in range(2):
+        assert all((a == b).all() for a, b in zip(full.params[k], short.params[k]))
+        assert [h["val_loss"] for h in short.history[k]] == pytest.approx([h["val_loss"] for h in full.history[k]])
+        assert all(h["loss"] is None for h in short.history[k]) and all(h["loss"] for h in full.history[k])
+        own = X[np.arange(2000) % 3 == (0 if k == 0 else 2)]
+        np.testing.assert_allclose(full.scalers[k].mean, own.mean(axis=0), atol=1e-12)
+        np.testing.assert_allclose(full.scalers[k].scale, own.std(axis=0), rtol=1e-12)
+
+
+def test_risk_rows_join_the_order_lines_once(spark, monkeypatch):
+    """Labels, profiles and roles start from lines that are joined and written once."""
+    joined, lines = [], J.risk_lines
+    monkeypatch.setattr(J, "_FITS", {})
+    monkeypatch.setattr(J, "risk_lines", lambda t: joined.append(lines(t)) or joined[-1])
+    rows = J._risk_rows(spark, sf_dir("sf0.001"))
+    assert len(joined) == 1 and rows.count() == joined[0].count()
+    assert rows.inputFiles() == []

@@ -55,3 +55,20 @@ def test_tasks_read_bounded_pieces_of_files(spark, monkeypatch):
     monkeypatch.setattr(session, "INPUT_BYTES", 1 << 16)
     details = read_table(spark.newSession(), sf_dir("sf0.01"), "order_details")
     assert details.rdd.getNumPartitions() > 4
+
+
+def test_roles_and_keys_by_place(spark):
+    """Roles and places agree with a plain sort, group by group."""
+    from orderlens.operators.ranking import ordered_keys, split_roles
+
+    rows = [(i % 2, i * 7919 % 1009) for i in range(1000)] + [(2, 5)]
+    df = spark.createDataFrame(rows, "g int, k long")
+    got = {tuple(r)[:2]: r["role"] for r in split_roles(df, F.col("k"), [F.col("k")], F.floor(F.col("k") / 100), F.col("k") % 5 == 0, ["g"]).collect()}
+    for g in range(3):
+        own = sorted(k for h, k in rows if h == g and k % 5)
+        want = {k: int(i >= int(len(own) * 0.8 + 1e-9)) for i, k in enumerate(own)} | {k: 2 for h, k in rows if h == g and not k % 5}
+        assert {k: r for (h, k), r in got.items() if h == g} == want
+    keys = ordered_keys(df, ["k"], F.floor(F.col("k") / 100), [(F.col("g") == g, lambda n: n // 2) for g in range(3)])
+    for g, found in enumerate(keys):
+        own = sorted(k for h, k in rows if h == g)
+        assert found is None if len(own) < 2 else found["k"] == own[len(own) // 2 - 1]

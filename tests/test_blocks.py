@@ -4,13 +4,19 @@ The block size is lowered to a few lines so every customer spans many blocks and
 halo rows carry windows across block edges, as a very busy customer would at scale.
 """
 
+import datetime
+import re
+
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from orderlens.operators import windows as W
 from orderlens.plans import orders as J
 from orderlens.plans import orders_sql as S
+from orderlens.sources.tables import OrderTables, history_lines
 from tests.conftest import sf_dir
-from tests.oracle import assert_same, duck
+from tests.oracle import _close, assert_same, duck
 
 
 @pytest.mark.parametrize("block", [16, 200])
@@ -27,3 +33,40 @@ def test_small_blocks_match_sql(spark, monkeypatch, fn, sql, block):
             fn(spark, d)
         return
     assert_same(fn(spark, d), duck(d), sql, ["order_id", "line_no"], rel=1e-7, abs_=1e-6)
+
+
+def uneven_lines(spark):
+    """Made-up lines: busy and rare days, days with more lines than a block, missing dates, amounts and customers."""
+    rows = []
+    for customer, days in (("busy", 40), ("rare", 3), ("undated", 0), (None, 2)):
+        for day in range(days + 1):
+            date = datetime.date(2020, 1, 1) + datetime.timedelta(days=day * day) if day else None
+            for i in range(25 if day % 13 == 0 else 1 + day % 3):
+                order = len(rows) * 7919 % 10007
+                rows.append((customer, order, i, date, None if order % 11 == 0 else float(order % 97)))
+    return spark.createDataFrame(rows, "customer_id string, order_id long, line_no int, order_date date, net double")
+
+
+@pytest.mark.parametrize("block", [5, 8, 1000])
+def test_uneven_days_match_one_window(spark, monkeypatch, block):
+    monkeypatch.setattr(W, "BLOCK", block)
+    lines = uneven_lines(spark)
+    w = Window.partitionBy("customer_id").orderBy(F.col("order_date").asc_nulls_first(), "order_id", "line_no")
+    known = lines.where("customer_id IS NOT NULL")  # lines without a customer have no sequence and are left out
+    ids = ["order_id", "line_no", "customer_id"]
+    for got, each in ((W.rolling_mean(lines, (2, 5)), [F.avg("net").over(w.rowsBetween(1 - n, 0)) for n in (2, 5)]),
+                      (W.rolling_std(lines, (2, 5)), [F.stddev_samp("net").over(w.rowsBetween(1 - n, 0)) for n in (2, 5)]),
+                      (W.lag_features(lines, (1, 4)), [F.lag("net", n).over(w) for n in (1, 4)]),
+                      (W.days_since_last_order(lines), [F.col("order_date"), F.datediff("order_date", F.lag("order_date").over(w))])):
+        found, wanted = sorted(got.collect()), sorted(known.select(*ids, *each).collect())
+        assert len(found) == len(wanted)
+        assert all(_close(a, b) for x, y in zip(found, wanted) for a, b in zip(x, y))
+    assert W.rolling_std(lines.limit(0), (2, 5)).count() == 0
+
+
+@pytest.mark.parametrize("fn", [W.rolling_std], ids=lambda f: f.__name__)
+def test_lines_reach_their_windows_in_one_shuffle(spark, fn):
+    lines = fn(history_lines(OrderTables.load(spark, sf_dir("sf0.01"))))
+    plan = spark._jvm.PythonSQLUtils.explainString(lines._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(customer_id", plan)
+    assert sum("line_no" in columns for columns in moved) == 1

group_percentiles: count the amounts once and rank them in one shuffle

Symptom: group_percentiles shuffled about seven times the size of its input.
Evidence: the order lines were shuffled three times, because filters on missing amounts made each use of them look different, and the distinct amounts per customer were counted twice and then moved again to join them with their bucket's offset; on 0.09 GB that took 681 MB of shuffle written and 720 MB read.
Fix: missing amounts are dropped after counting, so all parts share one shuffle of the lines and one count of the amounts. Running totals can now sum each small group in one window and cut only large ones into blocks; percentiles of customers use that. Global quantiles still cut every group.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1155 -> 985 s, shuffle 6.88 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.38 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 461 -> 461 MB; at 6 GB of input CPU 4771 -> 4449 s, shuffle 43.56 -> 24.86 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 2.32 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1114 -> 900 s, shuffle 6.35 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.38 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -70,15 +70,26 @@ def bucket_offsets(df: DataFrame, group_cols: Sequence[str], coarse: str, sums:
 
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], coarse: str, order: Sequence[Column],
-                   sums: dict[str, Column], group_totals: bool = False) -> DataFrame:
+                   sums: dict[str, Column], group_totals: bool = False,
+                   block: int | None = None) -> DataFrame:
     """Inclusive running sums of `sums` within each group in (coarse, order) order.
 
     `coarse` names a non-null integer column that is monotone in the order and has a
     bounded number of values per group; `order` must break every tie inside a coarse
     bucket.  Adds one column per entry of `sums` and, with `group_totals`, the group's
     grand total as `<name>_total`.
+
+    With `block`, for a single sum of whole numbers, groups with a total of up to `block` are summed
+    in one window each and only larger ones are cut.  Where most groups are small, that spares a
+    second shuffle of the rows.
     """
     group_cols = list(group_cols)
+    if block:
+        (name, number), = sums.items()
+        whole = Window.partitionBy(*group_cols, "_blk")
+        so_far = F.coalesce("_before", F.lit(0)) + F.sum(number).over(whole.orderBy(coarse, *order).rowsBetween(_UNB, Window.currentRow))
+        total = [F.coalesce("_all", F.sum(number).over(whole)).alias(f"{name}_total")] if group_totals else []
+        return with_halo_blocks(df, group_cols, coarse, 0, block, number).select(*df.columns, so_far.alias(name), *total)
     w_in = Window.partitionBy(*group_cols, coarse).orderBy(*order).rowsBetween(_UNB, Window.currentRow)
     inner = df.select("*", *[F.sum(c).over(w_in).alias(f"_in_{n}") for n, c in sums.items()])
     offsets = bucket_offsets(df, group_cols, coarse, sums, group_totals)
@@ -95,7 +106,8 @@ def sequence_number(df: DataFrame, group_cols: Sequence[str], coarse: str, order
     return res
 
 
-def with_halo_blocks(df: DataFrame, group: str, coarse: str, halo: int, block: int = 1 << 16) -> DataFrame:
+def with_halo_blocks(df: DataFrame, group_cols: Sequence[str], coarse: str, halo: int, block: int = 1 << 16,
+                     number: Column | None = None) -> DataFrame:
     """Cuts groups of more than `block` rows into blocks of about that size for windowed work.
 
     Blocks begin and end between two values of `coarse`, an integer column that is monotone in the
@@ -104,43 +116,55 @@ def with_halo_blocks(df: DataFrame, group: str, coarse: str, halo: int, block: i
     whole group.  Partition the window by (group, `_blk`), order it by `coarse` first, and drop the
     `_halo` rows afterwards.  Rows without a group are left out.
 
+    A row counts as `number` rows, one by default.  In groups that were cut, `_before` tells how many
+    come before the row's block and `_all` how many the group has.
+
     Only the list of blocks is joined to the rows, so they are shuffled once, by the window.  Blocks
     grow with very large tables: the list never has more than 2 * `MOST_BLOCKS` entries.
     """
     if halo > block:
         raise ValueError("halo must not exceed the block size")
-    buckets = bucket_offsets(df, [group], coarse, {"n": F.lit(1).cast("long")}, group_totals=True)
+    number = F.lit(1).cast("long") if number is None else number
+    buckets = bucket_offsets(df, group_cols, coarse, {"n": number}, group_totals=True)
     rows = buckets.where("_off_n = 0").agg(F.sum("n_total")).scalar()
     size = F.greatest(F.lit(block), F.ceil(rows / MOST_BLOCKS))
     # A value's rows end where the next value's begin, so the previous value of each one that begins within reach counts.
-    back = Window.partitionBy(group).orderBy("_off_n").rangeBetween(1 - max(halo, 1), 0)
+    in_order = Window.partitionBy(*group_cols).orderBy("_off_n")
+    reach = F.min("_previous").over(in_order.rangeBetween(1 - halo, 0)) if halo else F.col(coarse)
+    keys = {c: f"_in_{c}" for c in group_cols}
     blocks = (buckets.where(F.col("n_total") > size)
-              .withColumn("_previous", F.lag(coarse).over(Window.partitionBy(group).orderBy("_off_n")))
-              .withColumn("_reach", F.coalesce(F.min("_previous").over(back), coarse))
-              .groupBy(F.col(group).alias("_group"), F.floor(F.col("_off_n") / size).alias("_blk"))
-              .agg(F.min("_reach").alias("_reach"), F.min(coarse).alias("_first"), F.max(coarse).alias("_last")))
-    within = (F.col(group) == F.col("_group")) & F.col(coarse).between(F.col("_reach"), F.col("_last"))
-    return (df.where(F.col(group).isNotNull()).join(F.broadcast(blocks), within, "left")
+              .withColumn("_previous", F.lag(coarse).over(in_order))
+              .withColumn("_reach", F.coalesce(reach, coarse))
+              .groupBy(*[F.col(c).alias(k) for c, k in keys.items()], F.floor(F.col("_off_n") / size).alias("_blk"))
+              .agg(F.min("_reach").alias("_reach"), F.min(coarse).alias("_first"), F.max(coarse).alias("_last"),
+                   F.min("_off_n").alias("_before"), F.max("n_total").alias("_all")))
+    within = [F.col(c) == F.col(k) for c, k in keys.items()] + [F.col(coarse).between(F.col("_reach"), F.col("_last"))]
+    for c in group_cols:
+        df = df.where(F.col(c).isNotNull())
+    return (df.join(F.broadcast(blocks), within, "left")
             .withColumn("_halo", F.coalesce(F.col(coarse) < F.col("_first"), F.lit(False)))
-            .drop("_group", "_reach", "_first", "_last"))
+            .drop(*keys.values(), "_reach", "_first", "_last"))
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str] | None = None) -> DataFrame:
+                    names: Sequence[str] | None = None, block: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation per group (repeats kept, nulls skipped).
 
     For n values x_0 <= ... <= x_(n-1) and h = (n - 1) p the answer is
     x_floor(h) + (h - floor(h)) (x_(floor(h)+1) - x_floor(h)).  Values are first counted
     per distinct value (a combinable aggregate), positions come from bucketed running
     sums, and the two values around each h are picked by an aggregate, so no task ever
-    holds a whole group.  One row per group with one column per probability.
+    holds a whole large group.  One row per group with one column per probability.
+    `block` is for many groups, most of them small: see `running_totals`.
     """
     group_cols = list(group_cols)
     names = list(names or [f"q{i}" for i in range(len(probs))])
-    vals = (df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
-            .groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_cnt")))
+    # Missing values are dropped after they are counted: a filter on them would reach the scan and keep
+    # its shuffle from being shared with a caller that also needs the other rows.
+    known = F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double"))
+    vals = df.groupBy(*group_cols, value).agg(F.count_if(known).alias("_cnt")).where("_cnt > 0")
     vals = vals.withColumn("_vb", log_bucket(F.col(value).cast("double")))
-    pos = running_totals(vals, group_cols, "_vb", [F.col(value)], {"_cum": F.col("_cnt")}, group_totals=True)
+    pos = running_totals(vals, group_cols, "_vb", [F.col(value)], {"_cum": F.col("_cnt")}, group_totals=True, block=block)
     start = F.col("_cum") - F.col("_cnt")
     end = F.col("_cum") - 1
     n = F.col("_cum_total")

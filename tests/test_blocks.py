@@ -7,6 +7,7 @@ halo rows carry windows across block edges, as a very busy customer would at sca
 import datetime
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -70,3 +71,29 @@ def test_lines_reach_their_windows_in_one_shuffle(spark, fn):
     plan = spark._jvm.PythonSQLUtils.explainString(lines._jdf.queryExecution(), "formatted")
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(customer_id", plan)
     assert sum("line_no" in columns for columns in moved) == 1
+
+
+@pytest.mark.parametrize("block", [5, 1000])
+def test_uneven_customers_get_their_exact_percentiles(spark, monkeypatch, block):
+    monkeypatch.setattr(W, "BLOCK", block)
+    # Made-up lines: amounts that repeat, are missing or not a number, also all those of a customer.
+    more = [("none", 20000, 0, None, None), ("none", 20001, 0, None, float("nan")), ("busy", 20002, 0, None, float("nan")),
+            *[("busy", 20003 + i, 0, None, 50.0) for i in range(30)], ("one", 20100, 0, None, -3.5)]
+    lines = uneven_lines(spark)
+    lines = lines.union(spark.createDataFrame(more, lines.schema)).union(lines.where("line_no = 1"))
+    amounts = {}
+    for r in lines.where("customer_id IS NOT NULL AND NOT isnan(coalesce(net, 0))").collect():
+        amounts.setdefault(r["customer_id"], []).extend([] if r["net"] is None else [r["net"]])
+    wanted = {c: np.quantile(v, (0.25, 0.5, 0.75)) for c, v in amounts.items() if v}
+    found = W.group_percentiles(lines).collect()
+    key = lambda r: (r["order_id"], r["line_no"])
+    assert sorted(map(key, found)) == sorted(map(key, lines.collect()))  # every line once, those without a customer too
+    for r in found:
+        assert all(_close(a, b) for a, b in zip(r[3:], wanted.get(r["customer_id"], [None] * 3)))
+
+
+def test_percentiles_shuffle_the_order_lines_once(spark):
+    lines = J.group_percentiles(spark, sf_dir("sf0.01"))
+    lines.collect()
+    plan = lines._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len([x for x in plan.splitlines() if "REPARTITION_BY_COL" in x and "ReusedExchange" not in x]) == 1

@@ -65,7 +65,7 @@ def test_uneven_days_match_one_window(spark, monkeypatch, block):
     assert W.rolling_std(lines.limit(0), (2, 5)).count() == 0
 
 
-@pytest.mark.parametrize("fn", [W.rolling_std], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("fn", [W.rolling_std, W.rolling_mean], ids=lambda f: f.__name__)
 def test_lines_reach_their_windows_in_one_shuffle(spark, fn):
     lines = fn(history_lines(OrderTables.load(spark, sf_dir("sf0.01"))))
     plan = spark._jvm.PythonSQLUtils.explainString(lines._jdf.queryExecution(), "formatted")
